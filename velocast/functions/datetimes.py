@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velocast.schemas import HOUR_FORMAT
 
-_PLAIN_INT = r"^[0-9]+$"
+_PLAIN_INT = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:

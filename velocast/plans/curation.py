@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.datetimes import strict_hour
+from velocast.operators.merge import merge_batches, read_merged
 from velocast.operators.validation import latest_per_key, with_validation
 from velocast.plans.preparation import strict_hour_sql
 from velocast.schemas import RENTAL_COLUMNS
@@ -105,3 +106,24 @@ def curate_rental_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     curate_job(tables.rentals(spark, data_dir), clean_path,
                scratch_path(spark, "quarantined_rental_hours"))
     return spark.read.parquet(clean_path).select(*CURATED_COLUMNS)
+
+
+MERGED_COLUMNS = ["station_id", "datetime", "system_id", "casual", "registered", "count",
+                  "loaded_at"]
+
+
+def merge_job(rentals: DataFrame, table_path: str) -> None:
+    """Upsert labelled reports into the station-hour table in batches by loaded_at day.
+
+    Rows without a readable hour are skipped.
+    """
+    rows = (rentals.withColumn("datetime", strict_hour("datetime"))
+            .where(F.col("datetime").isNotNull()).select(*MERGED_COLUMNS))
+    merge_batches(rows, table_path, F.to_date("loaded_at"))
+
+
+def merge_rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station-hour table after merging every daily batch of labelled reports."""
+    path = scratch_path(spark, "merged_rental_hours")
+    merge_job(tables.rentals(spark, data_dir), path)
+    return read_merged(spark, path).select(*MERGED_COLUMNS)

@@ -34,14 +34,19 @@ def missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_audit(tables.rentals(spark, data_dir))
 
 
-_COMPLETE_RENTAL = """
+def not_nan_sql(column: str) -> str:
+    """DuckDB test that a non-NULL double is not NaN (finite or infinite)."""
+    return f"(isfinite({column}) OR isinf({column}))"
+
+
+_COMPLETE_RENTAL = f"""
 station_id IS NOT NULL AND system_id IS NOT NULL AND datetime IS NOT NULL
 AND season IS NOT NULL AND holiday IS NOT NULL AND workingday IS NOT NULL
 AND weather IS NOT NULL AND casual IS NOT NULL AND registered IS NOT NULL
 AND "count" IS NOT NULL AND loaded_at IS NOT NULL
-AND temp IS NOT NULL AND NOT isnan(temp) AND atemp IS NOT NULL AND NOT isnan(atemp)
-AND humidity IS NOT NULL AND NOT isnan(humidity)
-AND windspeed IS NOT NULL AND NOT isnan(windspeed)
+AND temp IS NOT NULL AND {not_nan_sql('temp')} AND atemp IS NOT NULL AND {not_nan_sql('atemp')}
+AND humidity IS NOT NULL AND {not_nan_sql('humidity')}
+AND windspeed IS NOT NULL AND {not_nan_sql('windspeed')}
 """
 
 MISSING_AUDIT_SQL = f"""
@@ -67,7 +72,7 @@ def describe_forecast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _describe_sql() -> str:
     parts = []
     for c in NUMERIC_OBSERVATIONS:
-        v = f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
+        v = f"CASE WHEN {not_nan_sql(f'CAST({c} AS DOUBLE)')} THEN CAST({c} AS DOUBLE) END"
         parts.append(f"SELECT '{c}' AS column_name, count({v}) AS n_values, avg({v}) AS mean, "
                      f"stddev_samp({v}) AS stddev, min({v}) AS min, max({v}) AS max "
                      f"FROM forecast_hours")
@@ -104,10 +109,10 @@ UNION ALL SELECT 3, 'season', 'int', count_if(season IS NULL) FROM forecast_hour
 UNION ALL SELECT 4, 'holiday', 'int', count_if(holiday IS NULL) FROM forecast_hours
 UNION ALL SELECT 5, 'workingday', 'int', count_if(workingday IS NULL) FROM forecast_hours
 UNION ALL SELECT 6, 'weather', 'int', count_if(weather IS NULL) FROM forecast_hours
-UNION ALL SELECT 7, 'temp', 'double', count_if(temp IS NULL OR isnan(temp)) FROM forecast_hours
-UNION ALL SELECT 8, 'atemp', 'double', count_if(atemp IS NULL OR isnan(atemp)) FROM forecast_hours
-UNION ALL SELECT 9, 'humidity', 'double', count_if(humidity IS NULL OR isnan(humidity)) FROM forecast_hours
-UNION ALL SELECT 10, 'windspeed', 'double', count_if(windspeed IS NULL OR isnan(windspeed)) FROM forecast_hours
+UNION ALL SELECT 7, 'temp', 'double', count_if(temp IS NULL OR NOT (isfinite(temp) OR isinf(temp))) FROM forecast_hours
+UNION ALL SELECT 8, 'atemp', 'double', count_if(atemp IS NULL OR NOT (isfinite(atemp) OR isinf(atemp))) FROM forecast_hours
+UNION ALL SELECT 9, 'humidity', 'double', count_if(humidity IS NULL OR NOT (isfinite(humidity) OR isinf(humidity))) FROM forecast_hours
+UNION ALL SELECT 10, 'windspeed', 'double', count_if(windspeed IS NULL OR NOT (isfinite(windspeed) OR isinf(windspeed))) FROM forecast_hours
 """
 
 

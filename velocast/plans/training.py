@@ -56,9 +56,9 @@ def train_job(rentals: DataFrame, model_path: str, regressor=None) -> dict:
             F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
             F.sqrt(F.avg(F.pow(F.col("label") - F.col("baseline"), 2))).alias("baseline_rmse"),
         ).first()
-        n_train = train.count()
-        n_read = rentals.count()
+        n_train = rows.agg(F.count_if(~F.col("is_holdout"))).first()[0]
         n_usable = models.usable_rows(rentals).count()
+        n_read = rentals.count()
     finally:
         rows.unpersist()
     return {"n_read": n_read, "n_dropped": n_read - n_usable, "n_train": n_train,
