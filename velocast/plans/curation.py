@@ -16,12 +16,21 @@ from velocast.sources import tables
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def exact_duplicates(df: DataFrame) -> DataFrame:
+    """Groups of two or more rows identical in every column, with their size.
+
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN; strings
+    compare exactly. Copies collapse in the map-side partial aggregate, so a
+    group of copies holding a large share of the rows is cheap to count.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return groups.where(F.col("n_copies") >= 2)
+
+
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of labelled rows identical in every column (NULL equals NULL, NaN equals NaN)."""
-    df = tables.rentals(spark, data_dir)
-    groups = df.groupBy(*RENTAL_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    return groups.where(F.col("n_copies") >= 2).select("station_id", "datetime", "loaded_at",
-                                                        "n_copies")
+    """Labelled rows delivered more than once, identical in every column."""
+    groups = exact_duplicates(tables.rentals(spark, data_dir).select(*RENTAL_COLUMNS))
+    return groups.select("station_id", "datetime", "loaded_at", "n_copies")
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
