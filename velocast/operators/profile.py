@@ -75,17 +75,38 @@ def column_profile(df: DataFrame) -> DataFrame:
     return _unpivot_structs(row, structs)
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Distinct non-missing values per column as (position, n_distinct).
+
+    Values are stacked as (position, text) pairs and de-duplicated in one
+    aggregation, whose map-side step already drops repeats within each task;
+    this avoids the row expansion of many exact distinct aggregates side by
+    side. Doubles are normalised so -0.0 and 0.0 count once.
+    """
+    pairs = []
+    for i, f in enumerate(df.schema.fields):
+        v = _present_value(df, f.name)
+        if isinstance(f.dataType, (DoubleType, FloatType)):
+            v = v + F.lit(0.0)
+        pairs.append(F.struct(F.lit(i + 1).alias("position"), v.cast("string").alias("value")))
+    stacked = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    return (stacked.where(F.col("value").isNotNull()).distinct()
+            .groupBy("position").agg(F.count(F.lit(1)).alias("n_distinct")))
+
+
 def explore_profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, missing, distinct non-missing values and, for numeric
-    columns, mean, sample stddev, min and max."""
+    columns, mean, sample stddev, min and max.
+
+    Two passes: one aggregate row of the plain statistics, and the stacked
+    distinct count; their 1-row-per-column results are joined by position.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
-        v = _present_value(df, f.name)
-        aggs += [F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}"),
-                 F.count_distinct(v).alias(f"d{i}")]
+        aggs.append(F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}"))
         if isinstance(f.dataType, NUMERIC_TYPES):
-            d = v.cast("double")
+            d = _present_value(df, f.name).cast("double")
             aggs += [F.avg(d).alias(f"a{i}"), F.stddev_samp(d).alias(f"s{i}"),
                      F.min(d).alias(f"lo{i}"), F.max(d).alias(f"hi{i}")]
     row = df.agg(*aggs)
@@ -96,12 +117,16 @@ def explore_profile(df: DataFrame) -> DataFrame:
         structs.append(F.struct(
             F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
             F.lit(type_name(f.dataType)).alias("data_type"), F.col("n_rows"),
-            F.col(f"m{i}").alias("n_missing"), F.col(f"d{i}").alias("n_distinct"),
+            F.col(f"m{i}").alias("n_missing"),
             (F.col(f"a{i}") if numeric else null).alias("mean"),
             (F.col(f"s{i}") if numeric else null).alias("stddev"),
             (F.col(f"lo{i}") if numeric else null).alias("min"),
             (F.col(f"hi{i}") if numeric else null).alias("max")))
-    return _unpivot_structs(row, structs)
+    stats = _unpivot_structs(row, structs)
+    out = stats.join(distinct_counts(df), "position", "left")
+    return out.select("position", "column_name", "data_type", "n_rows", "n_missing",
+                      F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+                      "mean", "stddev", "min", "max")
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

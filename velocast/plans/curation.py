@@ -95,9 +95,10 @@ def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str) -> dic
                                 ["loaded_at", "count", "registered"])
         clean = (latest.withColumnRenamed("hour", "datetime").select(*CURATED_COLUMNS)
                  .withColumns({"year": F.year("datetime"), "month": F.month("datetime")}))
-        # Each task writes its own rows month by month: one open file per task,
-        # and the write stays as parallel as the aggregation before it.
-        (clean.sortWithinPartitions("year", "month").write.mode("overwrite")
+        # Range partitioning on (year, month, station) gives each task a
+        # contiguous slice of one or two months: few files per month, and a
+        # large month still spreads over many tasks.
+        (clean.repartitionByRange("year", "month", "station_id").write.mode("overwrite")
          .partitionBy("year", "month").parquet(clean_path))
         counts = checked.agg(F.count(F.lit(1)).alias("read"),
                              F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()

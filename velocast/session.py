@@ -14,7 +14,8 @@ _work_roots: dict[str, str] = {}
 
 
 def build_session(app_name: str = "velocast", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run time;
@@ -32,6 +33,9 @@ def build_session(app_name: str = "velocast", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only effective when this call starts the JVM (local mode runs all tasks there).
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
