@@ -137,3 +137,62 @@ def merge_rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "merged_rental_hours")
     merge_job(tables.rentals(spark, data_dir), path)
     return read_merged(spark, path).select(*MERGED_COLUMNS)
+
+
+def _reading_bad_sql(c: str) -> str:
+    return f"({c} IS NULL OR NOT (isfinite({c}) OR isinf({c})))"
+
+
+REJECT_REASON_SQL = f"""CASE
+  WHEN hour IS NULL THEN 'datetime'
+  WHEN season IS NULL OR season NOT IN (1, 2, 3, 4) THEN 'season'
+  WHEN weather IS NULL OR weather NOT IN (1, 2, 3, 4) THEN 'weather'
+  WHEN holiday IS NULL OR holiday NOT IN (0, 1) OR workingday IS NULL OR workingday NOT IN (0, 1)
+    THEN 'flags'
+  WHEN {_reading_bad_sql('temp')} OR {_reading_bad_sql('atemp')}
+       OR {_reading_bad_sql('humidity')} OR {_reading_bad_sql('windspeed')} THEN 'reading'
+  WHEN casual IS NULL OR casual < 0 OR registered IS NULL OR registered < 0
+       OR "count" IS NULL OR "count" < 0 THEN 'counts'
+  WHEN CAST("count" AS BIGINT) <> CAST(casual AS BIGINT) + CAST(registered AS BIGINT) THEN 'total'
+END"""
+
+_RENTAL_LIST = ", ".join(f'"{c}"' if c == "count" else c for c in RENTAL_COLUMNS)
+
+CHECKED_RENTALS_SQL = f"""
+SELECT *, {REJECT_REASON_SQL} AS reason
+FROM (SELECT *, {strict_hour_sql('datetime')} AS hour FROM rental_hours)
+"""
+
+QUARANTINE_RENTAL_ROWS_SQL = f"""
+SELECT {_RENTAL_LIST}, reason FROM ({CHECKED_RENTALS_SQL}) WHERE reason IS NOT NULL
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT station_id, datetime, loaded_at, count(*) AS n_copies
+FROM rental_hours GROUP BY {_RENTAL_LIST} HAVING count(*) >= 2
+"""
+
+# Curated station-hours: good rows, latest loaded_at, then count, then registered.
+CURATED_SQL = f"""
+SELECT station_id, system_id, hour AS datetime, season, holiday, workingday, weather, temp,
+       atemp, humidity, windspeed, casual, registered, "count", loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY station_id, hour
+        ORDER BY loaded_at DESC, "count" DESC, registered DESC, system_id DESC, season DESC,
+                 holiday DESC, workingday DESC, weather DESC, temp DESC, atemp DESC,
+                 humidity DESC, windspeed DESC, casual DESC) AS rn
+      FROM ({CHECKED_RENTALS_SQL}) WHERE reason IS NULL)
+WHERE rn = 1
+"""
+
+CURATE_RENTAL_HOURS_SQL = CURATED_SQL
+
+MERGE_RENTAL_CORRECTIONS_SQL = f"""
+SELECT station_id, hour AS datetime, system_id, casual, registered, "count", loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY station_id, hour
+        ORDER BY loaded_at DESC, "count" DESC, system_id DESC, casual DESC, registered DESC) AS rn
+      FROM (SELECT *, {strict_hour_sql('datetime')} AS hour FROM rental_hours)
+      WHERE hour IS NOT NULL)
+WHERE rn = 1
+"""

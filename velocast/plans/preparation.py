@@ -142,7 +142,8 @@ def category_indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_INDICATOR_TOTALS_SQL = "\nUNION ALL ".join(
-    [f"SELECT '{c}' AS column_name, {lv} AS level, count_if({c} = {lv}) AS n_ones FROM forecast_hours"
+    [f"SELECT '{c}' AS column_name, {lv} AS level, count_if(coalesce({c} = {lv}, false)) AS n_ones "
+     f"FROM forecast_hours"
      for c in CATEGORY_COLUMNS for lv in CATEGORY_LEVELS]
     + [f"SELECT '{c}', 0, count_if({c} IS NULL OR {c} NOT IN (1, 2, 3, 4)) FROM forecast_hours"
        for c in CATEGORY_COLUMNS])

@@ -121,6 +121,18 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return profile.preview_rows(tables.rentals(spark, data_dir), n)
 
 
+_RENTAL_ORDER = ", ".join(
+    f'"{c}" ASC NULLS FIRST' if c == "count" else f"{c} ASC NULLS FIRST"
+    for c in ("station_id", "system_id", "datetime", "season", "holiday", "workingday",
+              "weather", "temp", "atemp", "humidity", "windspeed", "casual", "registered",
+              "count", "loaded_at"))
+
+PREVIEW_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_RENTAL_ORDER}) AS INTEGER) AS rank, *
+FROM rental_hours ORDER BY {_RENTAL_ORDER} LIMIT 20
+"""
+
+
 def explore_rentals_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the labelled table: type, rows, missing, distinct and numeric summary."""
     return profile.explore_profile(tables.rentals(spark, data_dir))
@@ -130,3 +142,6 @@ def sql_table_scan(spark: SparkSession, data_dir: str, name: str = "rental_hours
     """The labelled table registered in the catalog and read with ``SELECT *``."""
     tables.rentals(spark, data_dir).createOrReplaceTempView(name)
     return spark.sql(f"SELECT * FROM {name}")
+
+
+SQL_TABLE_SCAN_SQL = "SELECT * FROM rental_hours"

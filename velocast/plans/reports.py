@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.datetimes import strict_hour
-from velocast.plans.curation import curated_hours
+from velocast.plans.curation import CURATED_SQL, curated_hours
 from velocast.plans.preparation import strict_hour_sql
 from velocast.schemas import READING_COLUMNS
 from velocast.sources import tables
@@ -162,3 +162,46 @@ def approx_forecast_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col(f"q{i}")[2].alias("q75"))
                for i, c in enumerate(READING_COLUMNS)]
     return row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+HOURLY_DEMAND_PROFILE_SQL = f"""
+SELECT CAST(hour(datetime) AS INTEGER) AS hour, workingday, count(*) AS n_rows,
+       avg("count") AS mean_count, avg(casual) AS mean_casual, avg(registered) AS mean_registered,
+       CAST(sum("count") AS BIGINT) AS total_count
+FROM ({CURATED_SQL}) GROUP BY 1, 2
+"""
+
+DEMAND_BY_SEASON_WEATHER_SQL = f"""
+WITH c AS ({CURATED_SQL})
+SELECT season, weather, count(*) AS n_rows, CAST(sum("count") AS BIGINT) AS total_count,
+       avg("count") AS mean_count, avg(temp) AS mean_temp,
+       count(*) / (SELECT count(*) FROM c) AS share_of_rows
+FROM c GROUP BY season, weather
+"""
+
+MONTHLY_DEMAND_TREND_SQL = f"""
+SELECT CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month,
+       count(*) AS n_rows, CAST(sum("count") AS BIGINT) AS total_count, avg("count") AS mean_count,
+       CASE WHEN sum("count") <> 0 THEN sum(registered) / sum("count") END AS registered_share
+FROM ({CURATED_SQL}) GROUP BY 1, 2
+"""
+
+SYSTEM_DEMAND_SUMMARY_SQL = f"""
+WITH c AS ({CURATED_SQL}),
+per AS (SELECT system_id, count(DISTINCT station_id) AS n_stations, count(*) AS n_station_hours,
+               CAST(sum("count") AS BIGINT) AS total_count FROM c GROUP BY system_id),
+j AS (SELECT s.system_id, s.city, coalesce(per.n_stations, 0) AS n_stations,
+             coalesce(per.n_station_hours, 0) AS n_station_hours,
+             coalesce(per.total_count, 0) AS total_count,
+             per.total_count / per.n_station_hours AS mean_count
+      FROM systems s LEFT JOIN per ON s.system_id = per.system_id)
+SELECT *, total_count / sum(total_count) OVER () AS share_of_count FROM j
+"""
+
+STATION_DIRECTORY_SQL = """
+WITH s AS (SELECT station_id, system_id, docks,
+                  regexp_replace(trim(station_name, ' '), ' {2,}', ' ', 'g') AS name FROM stations)
+SELECT s.station_id, s.system_id, y.city, s.name,
+       count(*) OVER (PARTITION BY s.system_id, lower(s.name)) > 1 AS name_clash, s.docks
+FROM s LEFT JOIN systems y ON s.system_id = y.system_id
+"""
