@@ -14,6 +14,7 @@ from velocast.session import scratch_path
 from velocast.sources import tables
 
 
+# Reports below are made up for the test.
 def _row(station, text, count, loaded, **kw):
     base = dict(station_id=station, system_id=1, datetime=text, season=1, holiday=0,
                 workingday=1, weather=1, temp=10.0, atemp=11.0, humidity=50.0, windspeed=5.0,
