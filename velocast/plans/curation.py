@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from velocast.session import scratch_path
 from velocast.sources import tables
 
 MICROS_PER_HOUR = 3_600_000_000
+log = logging.getLogger(__name__)
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
@@ -106,8 +109,10 @@ def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str) -> dic
         checked.unpersist()
     written = rentals.sparkSession.read.parquet(clean_path).count()
     good_rows = counts["read"] - counts["quarantined"]
-    return {"read": counts["read"], "quarantined": counts["quarantined"],
-            "superseded": good_rows - written, "written": written}
+    report = {"read": counts["read"], "quarantined": counts["quarantined"],
+              "superseded": good_rows - written, "written": written}
+    log.info("curated rental hours: %s", report)
+    return report
 
 
 def curate_rental_hours(spark: SparkSession, data_dir: str) -> DataFrame:

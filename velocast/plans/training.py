@@ -8,6 +8,7 @@ ever used in a fit, and count, casual and registered are never features.
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
 
 from pyspark.ml import PipelineModel
@@ -26,6 +27,7 @@ from velocast.sources import tables
 from velocast.sources.models import load_pipeline, save_model
 
 _model_lock = threading.Lock()
+log = logging.getLogger(__name__)
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,9 +63,11 @@ def train_job(rentals: DataFrame, model_path: str, regressor=None) -> dict:
         n_read = rentals.count()
     finally:
         rows.unpersist()
-    return {"n_read": n_read, "n_dropped": n_read - n_usable, "n_train": n_train,
-            "n_holdout": m["n_holdout"], "rmse": m["rmse"],
-            "baseline_rmse": m["baseline_rmse"]}
+    report = {"n_read": n_read, "n_dropped": n_read - n_usable, "n_train": n_train,
+              "n_holdout": m["n_holdout"], "rmse": m["rmse"],
+              "baseline_rmse": m["baseline_rmse"]}
+    log.info("trained demand pipeline at %s: %s", model_path, report)
+    return report
 
 
 def model_path_for(spark: SparkSession, data_dir: str, kind: str = "gbt") -> str:

@@ -20,6 +20,8 @@ def build_session(app_name: str = "velocast", master: str | None = None,
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run time;
     the session time zone is UTC because every timestamp in the feeds is UTC.
+    Streaming state lives in RocksDB, so per-key state (such as every
+    station-hour seen by the de-duplicating stream) can outgrow memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,8 @@ def build_session(app_name: str = "velocast", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
