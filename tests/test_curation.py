@@ -67,8 +67,9 @@ def test_good_plus_quarantined_is_everything(spark, odd):
 
 def test_curate_job_writes_partitioned_table(spark, tiny):
     clean, quarantine = scratch_path(spark, "clean"), scratch_path(spark, "quarantine")
-    counts = curation.curate_job(tables.rentals(spark, tiny), clean, quarantine)
-    written = spark.read.parquet(clean)
+    counts = curation.curate_job(tables.rentals(spark, tiny), clean, quarantine,
+                                 view_name="curated_test")
+    written = spark.table("curated_test")
     assert {"year", "month"} <= set(written.columns)
     assert counts["written"] == written.count()
     assert counts["read"] == counts["quarantined"] + counts["superseded"] + counts["written"]
@@ -77,6 +78,11 @@ def test_curate_job_writes_partitioned_table(spark, tiny):
     # Rerunning gives the same rows.
     again = curation.curated_hours(tables.rentals(spark, tiny))
     assert again.exceptAll(written.drop("year", "month")).count() == 0
+    # A second run publishes a new folder; the view switches to it whole.
+    second = scratch_path(spark, "clean")
+    curation.curate_job(tables.rentals(spark, tiny), second, quarantine, view_name="curated_test")
+    assert spark.table("curated_test").inputFiles()[0].find(second.split("/")[-1]) >= 0
+    assert spark.table("curated_test").count() == counts["written"]
 
 
 def test_exact_duplicates(spark):

@@ -83,11 +83,14 @@ def curated_hours(rentals: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("hour", "datetime").select(*CURATED_COLUMNS)
 
 
-def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str) -> dict:
+def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str,
+               view_name: str | None = None) -> dict:
     """Write the clean table partitioned by year and month, and the quarantined rows.
 
-    The clean table goes to a folder of its own each run, so readers never see a
-    half-replaced table. Returns counts read, quarantined, superseded and written.
+    ``clean_path`` should be a fresh folder for each run; with ``view_name`` the
+    catalog view of that name is then switched to it in one step, which replaces
+    the published clean table atomically. Returns counts read, quarantined,
+    superseded and written.
     """
     checked = with_validation(rentals).persist()
     try:
@@ -107,7 +110,10 @@ def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str) -> dic
                              F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()
     finally:
         checked.unpersist()
-    written = rentals.sparkSession.read.parquet(clean_path).count()
+    spark = rentals.sparkSession
+    written = spark.read.parquet(clean_path).count()
+    if view_name:
+        tables.publish_view(spark, view_name, clean_path)
     good_rows = counts["read"] - counts["quarantined"]
     report = {"read": counts["read"], "quarantined": counts["quarantined"],
               "superseded": good_rows - written, "written": written}
@@ -115,12 +121,13 @@ def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str) -> dic
     return report
 
 
-def curate_rental_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the curation job into fresh folders and return the clean table."""
-    clean_path = scratch_path(spark, "curated_rental_hours")
-    curate_job(tables.rentals(spark, data_dir), clean_path,
-               scratch_path(spark, "quarantined_rental_hours"))
-    return spark.read.parquet(clean_path).select(*CURATED_COLUMNS)
+def curate_rental_hours(spark: SparkSession, data_dir: str,
+                        view_name: str = "curated_rental_hours") -> DataFrame:
+    """Run the curation job into fresh folders, publish the clean table under
+    ``view_name`` and return it."""
+    curate_job(tables.rentals(spark, data_dir), scratch_path(spark, "curated_rental_hours"),
+               scratch_path(spark, "quarantined_rental_hours"), view_name=view_name)
+    return spark.table(view_name).select(*CURATED_COLUMNS)
 
 
 MERGED_COLUMNS = ["station_id", "datetime", "system_id", "casual", "registered", "count",

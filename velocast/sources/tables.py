@@ -37,3 +37,14 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "systems")
+
+
+def publish_view(spark: SparkSession, view_name: str, path: str, fmt: str = "parquet") -> None:
+    """Point the catalog view ``view_name`` at the table folder ``path``.
+
+    Writers put each new version of a table in a fresh folder and publish it
+    here; replacing a view is a single catalog operation, so readers of the view
+    switch from the old complete version to the new one and never see a partly
+    written table. Partition filters on the view still prune the folder.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT * FROM {fmt}.`{path}`")
