@@ -184,3 +184,28 @@ def test_hourly_baseline_matches_pandas(spark, tiny, rows):
     assert got["rmse"] == pytest.approx(float(np.sqrt(np.mean(err ** 2))))
     sst = float(np.sum((ho.label - ho.label.mean()) ** 2))
     assert got["r2"] == pytest.approx(1 - float(np.sum(err ** 2)) / sst)
+
+
+def test_keyed_train_test_split(spark, rows):
+    from velocast.operators.prepare import station_hour_key, train_test_split
+    from velocast.functions.datetimes import hour_text
+    key = station_hour_key(F.col("station_id"), hour_text(F.col("datetime")))
+    train, test = train_test_split(rows, (0.9, 0.1), key=key)
+    assert train.count() + test.count() == rows.count()
+    assert test.exceptAll(rows.where("is_holdout")).count() == 0
+    assert train.join(test, ["station_id", "datetime"]).count() == 0
+
+
+def test_load_model_accepts_bare_models(spark, trained, rows):
+    from velocast.sources.models import load_model
+    path, _ = trained
+    pipeline = load_model(path)
+    bare_path = scratch_path(spark, "bare")
+    pipeline.stages[-1].write().overwrite().save(bare_path)
+    bare = load_model(bare_path)
+    staged = rows
+    for stage in pipeline.stages[:-1]:
+        staged = stage.transform(staged)
+    a = models.predict(bare, staged).select("prediction").collect()
+    b = models.predict(pipeline, rows).select("prediction").collect()
+    assert a == b

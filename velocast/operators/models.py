@@ -75,3 +75,8 @@ def linear_regressor(max_iter: int = 100, reg_param: float = 0.0,
 def demand_pipeline(regressor) -> Pipeline:
     """Feature stages followed by the regressor."""
     return Pipeline(stages=[*feature_stages(), regressor])
+
+
+def predict(model, df: DataFrame) -> DataFrame:
+    """Add ``prediction`` (a double, neither rounded nor clipped at zero)."""
+    return model.transform(df)

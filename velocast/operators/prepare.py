@@ -60,3 +60,20 @@ def station_hour_key(station_id: Column, hour_text: Column) -> Column:
 
 def is_holdout(bucket: Column, holdout_from: int = HOLDOUT_FROM_BUCKET) -> Column:
     return bucket >= F.lit(holdout_from)
+
+
+def train_test_split(df: DataFrame, weights=(0.9, 0.1), seed: int = SEED,
+                     key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into a training and a test sample of about ``weights``.
+
+    Without ``key`` this is Spark's seeded random split. With ``key`` (a text
+    column such as ``station_hour_key``) each row goes by the seeded hash bucket
+    of its key, so every row of a key lands on the same side and the split is
+    the same on any partitioning.
+    """
+    if key is None:
+        train, test = random_split(df, weights, seed)
+        return train, test
+    cut = round(SPLIT_BUCKETS * weights[0] / sum(weights))
+    bucket = keyed_bucket(key, seed)
+    return df.where(bucket < F.lit(cut)), df.where(bucket >= F.lit(cut))

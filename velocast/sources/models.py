@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import (GBTRegressionModel, LinearRegressionModel,
+                                   RandomForestRegressionModel)
 
 from velocast.schemas import FEATURE_SLOTS
 
@@ -31,3 +33,20 @@ def load_pipeline(path: str, expected_features: int = len(FEATURE_SLOTS)) -> Pip
     model = PipelineModel.load(path)
     check_feature_count(model, expected_features)
     return model
+
+
+def load_model(path: str, expected_features: int = len(FEATURE_SLOTS)):
+    """Load a saved pipeline, or a bare boosted-tree, forest or linear model, and
+    check that it expects the feature layout's slot count.
+
+    A bare model needs the feature stages in front of it to score raw rows.
+    """
+    for reader in (PipelineModel, GBTRegressionModel, RandomForestRegressionModel,
+                   LinearRegressionModel):
+        try:
+            model = reader.load(path)
+        except Exception:
+            continue
+        check_feature_count(model, expected_features)
+        return model
+    raise ValueError(f"no saved model at {path}")
