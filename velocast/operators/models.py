@@ -23,6 +23,12 @@ TRAINING_COLUMNS = ["station_id", "system_id", "datetime", *NUMERIC_OBSERVATIONS
                     "label", "is_holdout"]
 
 
+def is_usable(rentals: DataFrame):
+    """True for a report with a readable hour and complete observations and count."""
+    return (strict_hour("datetime").isNotNull()
+            & all_present(rentals, NUMERIC_OBSERVATIONS + ["count"]))
+
+
 def usable_rows(rentals: DataFrame) -> DataFrame:
     """Reports with a readable hour and complete observations and count.
 

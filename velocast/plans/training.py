@@ -59,8 +59,9 @@ def train_job(rentals: DataFrame, model_path: str, regressor=None) -> dict:
             F.sqrt(F.avg(F.pow(F.col("label") - F.col("baseline"), 2))).alias("baseline_rmse"),
         ).first()
         n_train = rows.agg(F.count_if(~F.col("is_holdout"))).first()[0]
-        n_usable = models.usable_rows(rentals).count()
-        n_read = rentals.count()
+        counted = rentals.agg(F.count(F.lit(1)).alias("read"),
+                              F.count_if(models.is_usable(rentals)).alias("usable")).first()
+        n_read, n_usable = counted["read"], counted["usable"]
     finally:
         rows.unpersist()
     report = {"n_read": n_read, "n_dropped": n_read - n_usable, "n_train": n_train,
