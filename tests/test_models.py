@@ -209,3 +209,18 @@ def test_load_model_accepts_bare_models(spark, trained, rows):
     a = models.predict(bare, staged).select("prediction").collect()
     b = models.predict(pipeline, rows).select("prediction").collect()
     assert a == b
+
+
+def test_depth_one_trees_predict_group_means(spark):
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    # Made-up rows: label depends on one binary flag.
+    rows = [(float(i % 2), float(10 + 3 * (i % 2) + (i % 5))) for i in range(200)]
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, label double"))
+    means = {r["x"]: r["m"] for r in df.groupBy("x").agg(F.avg("label").alias("m")).collect()}
+    gbt = GBTRegressor(maxIter=1, maxDepth=1, stepSize=1.0, seed=1).fit(df)
+    forest = RandomForestRegressor(numTrees=3, maxDepth=1, bootstrap=False,
+                                   featureSubsetStrategy="all", seed=1).fit(df)
+    for model in (gbt, forest):
+        for r in model.transform(df).select("x", "prediction").distinct().collect():
+            assert r["prediction"] == pytest.approx(means[r["x"]])
