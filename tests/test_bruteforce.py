@@ -82,3 +82,17 @@ def test_drift_summary_matches_pandas(spark, tiny):
         s = pd.to_numeric(score[c]).dropna()
         assert r["n_train"] == len(t) and r["n_scoring"] == len(s)
         assert r["train_mean"] == pytest.approx(t.mean()) and r["scoring_mean"] == pytest.approx(s.mean())
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_forest_beats_training_mean(spark, request, folder):
+    from velocast.operators.models import training_rows
+    data_dir = request.getfixturevalue(folder)
+    train, _ = training._split(training_rows(tables.rentals(spark, data_dir)))
+    mean = train.agg(F.avg("label")).first()[0]
+    pred = training.fit_random_forest(spark, data_dir)
+    m = pred.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rf"),
+                 F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).alias("base")).first()
+    assert m["rf"] < m["base"]
+    lo, hi = train.agg(F.min("label"), F.max("label")).first()
+    assert pred.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
