@@ -65,3 +65,14 @@ def test_command_line_resolves_queries():
         resolve("reports._curated")
     with pytest.raises(SystemExit):
         resolve("no_module_dot")
+
+
+def test_partitioned_jdbc_read(spark):
+    import tempfile
+    from velocast.sources.jdbc import embedded_derby, jdbc_overwrite, jdbc_read
+    target = embedded_derby(tempfile.mkdtemp(prefix="db-") + "/db", "NUMBERS")
+    df = spark.range(0, 1000).selectExpr("id", "id * 2 AS twice")
+    jdbc_overwrite(df, target)
+    back = jdbc_read(spark, target, partition_column="ID", lower_bound=0, upper_bound=1000)
+    assert back.rdd.getNumPartitions() == target.max_connections
+    assert back.count() == 1000 and back.agg({"TWICE": "sum"}).first()[0] == 999000
