@@ -11,6 +11,8 @@ Sub-packages:
 * ``sources``   - tables, CSV, JDBC, saved models and the landing area.
 * ``streaming`` - Structured Streaming jobs over landed feed files.
 * ``plans``     - the named reports and jobs, each a function of (spark, data_dir).
+
+``python -m velocast <module>.<query> <data_dir>`` runs one of them.
 """
 
 __version__ = "0.1.0"
