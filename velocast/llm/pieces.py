@@ -52,8 +52,11 @@ class PieceModel:
                 self.bytes[int(p.piece[1:-1], 16)] = i
                 self.texts[i] = bytes([int(p.piece[1:-1], 16)])
             elif p.type in (p.NORMAL, p.USER_DEFINED):
-                self.pieces[p.piece] = (-math.log(2.7 - p.score) if ranks else p.score), i
+                self.pieces[p.piece] = (-math.log(2.7 - p.score) if ranks else p.score) or -1e-9, i
                 self.texts[i] = p.piece.replace(SPACE, " ").encode()
+        # Scores of all pieces, and None for what only begins a piece.
+        self._table: dict[str, float | None] = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
+        self._table.update({p: score for p, (score, _) in self.pieces.items()})
         self.longest = max(map(len, self.pieces), default=1)
         self.unknown_score = min((s for s, _ in self.pieces.values()), default=0.0) - 10
         # Where no piece has a blank after another character, a blank starts a new search.
@@ -69,20 +72,26 @@ class PieceModel:
 
         Each list is given out as soon as all paths still open agree on it.
         """
-        pieces, longest, unknown = self.pieces, self.longest, self.unknown_score
-        base, best, back = 0, [0.0], [0]  # of boundaries from ``base`` on: score and where its last piece starts
-        for end in range(1, len(characters) + 1):
-            score, start = -math.inf, end - 1
-            for i in range(max(base, end - longest), end):
-                found = pieces.get(characters[i:end])
-                if found and best[i - base] + found[0] > score:
-                    score, start = best[i - base] + found[0], i
-            if best[-1] + unknown > score and characters[end - 1] not in pieces:
-                score, start = best[-1] + unknown, end - 1
-            best.append(score)
-            back.append(start)
-            if len(best) > 8 * longest:
-                open_ = set(range(end - longest + 1, end + 1))
+        find, longest, end = self._table.get, self.longest, len(characters)
+        window = min(end, 10 * longest)
+        # Of boundaries from ``base`` on: the best score so far, and where its last piece starts.
+        base, best, back = 0, [0.0] + [-math.inf] * window, [0] * (window + 1)
+        for i in range(end):
+            at = i - base
+            score = best[at]
+            if find(characters[i]) is None:  # no piece of its own, so it can always be spelled
+                if score + self.unknown_score > best[at + 1]:
+                    best[at + 1], back[at + 1] = score + self.unknown_score, i
+            for j in range(i + 1, min(i + longest, end) + 1):
+                found = find(characters[i:j], 0)
+                if found:
+                    if score + found > best[j - base]:
+                        best[j - base] = score + found
+                        back[j - base] = i
+                elif found == 0:
+                    break  # no piece starts like this
+            if at > 8 * longest:
+                open_ = set(range(i - longest + 2, i + 2))
                 while len(open_) > 1:  # step the furthest path back until all meet
                     last = max(open_)
                     open_.remove(last)
@@ -90,8 +99,13 @@ class PieceModel:
                 meet = open_.pop()
                 if meet > base:
                     yield self._path(characters, base, meet, back)
-                    best, back, base = best[meet - base:], back[meet - base:], meet
-        yield self._path(characters, base, len(characters), back)
+                    done, base = meet - base, meet
+                    best = best[done:] + [-math.inf] * done
+                    back = back[done:] + [0] * done
+                elif len(best) < at + 2 * longest:  # no agreement yet: the window grows
+                    best += [-math.inf] * window
+                    back += [0] * window
+        yield self._path(characters, base, end, back)
 
     def _path(self, characters: str, base: int, end: int, back: list[int]) -> list[int]:
         parts = []
