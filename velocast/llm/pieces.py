@@ -23,7 +23,7 @@ from velocast.llm.common import documents
 
 SPACE = "▁"
 #: Words this long at most are remembered with their ids, and so many of them.
-CACHED_CHARS, CACHED_WORDS = 40, 400_000
+CACHED_CHARS, CACHED_WORDS = 40, 1_000_000
 
 
 class PieceModel:
