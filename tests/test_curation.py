@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from velocast.operators.merge import merge_batches, read_merged
+from velocast.operators.merge import merge_reports, read_merged
 from velocast.operators.validation import latest_per_key, with_validation
 from velocast.plans import curation
 from velocast.schemas import RENTAL_COLUMNS, RENTAL_DDL
@@ -110,27 +110,39 @@ def _merge_rows(spark, rows):
                                        "`count` int, loaded_at timestamp_ntz")
 
 
-def test_merge_batches_is_idempotent_and_order_free(spark):
+def test_merge_is_idempotent_and_order_free(spark):
     h = dt.datetime(2011, 1, 1, 5)
     day = dt.datetime(2011, 1, 1, 6)
     rows = [(1, h, 1, 0, 3, 3, day), (1, h, 1, 0, 7, 7, day + dt.timedelta(days=2)),
             (1, h, 1, 0, 9, 9, day + dt.timedelta(days=2)), (2, h, 1, 0, 1, 1, day),
             (1, h, 1, 0, 2, 2, day + dt.timedelta(days=40))]
-    batch = F.to_date("loaded_at")
     # All at once.
     p1 = scratch_path(spark, "merge-a")
-    merge_batches(_merge_rows(spark, rows), p1, batch)
+    merge_reports(_merge_rows(spark, rows), p1)
     # One batch at a time, newest first, with a batch replayed.
     p2 = scratch_path(spark, "merge-b")
     for r in [rows[4], rows[1], rows[2], rows[0], rows[3]]:
-        merge_batches(_merge_rows(spark, [r]), p2, batch)
-    merge_batches(_merge_rows(spark, [rows[1], rows[2]]), p2, batch)
+        merge_reports(_merge_rows(spark, [r]), p2)
+    merge_reports(_merge_rows(spark, [rows[1], rows[2]]), p2)
     a = read_merged(spark, p1).collect()
     b = read_merged(spark, p2).collect()
     assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
     assert {(r["station_id"], r["count"]) for r in a} == {(1, 2), (2, 1)}
 
 
+def test_merge_keeps_both_parts_of_one_day(spark):
+    h, day = dt.datetime(2011, 1, 31, 23), dt.datetime(2011, 2, 1, 6)
+    one = [(1, h, 1, 0, 3, 3, day), (1, h + dt.timedelta(hours=1), 1, 0, 4, 4, day)]
+    two = [(2, h, 1, 0, 5, 5, day), (1, h, 1, 0, 2, 2, day)]
+    tables_ = []
+    for order in ([one, two], [two, one], [one, two, one], [one + two]):
+        path = scratch_path(spark, "merge-parts")
+        for rows in order:
+            merge_reports(_merge_rows(spark, rows), path)
+        tables_.append(sorted(tuple(r) for r in read_merged(spark, path).collect()))
+    assert len(tables_[0]) == 3 and all(t == tables_[0] for t in tables_)
+
+
 def test_merge_query_matches_all_at_once(spark, odd):
     got = curation.merge_rental_corrections(spark, odd)
     rows = tables.rentals(spark, odd)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.datetimes import strict_hour
-from velocast.operators.merge import merge_batches, read_merged
+from velocast.operators.merge import merge_reports, read_if_stored
 from velocast.operators.validation import latest_per_key, with_validation
 from velocast.plans.preparation import strict_hour_sql
 from velocast.schemas import RENTAL_COLUMNS
@@ -92,26 +92,24 @@ def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str,
     the published clean table atomically. Returns counts read, quarantined,
     superseded and written.
     """
-    checked = with_validation(rentals).persist()
-    try:
-        (checked.where(F.col("reason").isNotNull()).select(*RENTAL_COLUMNS, "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
-        good = checked.where(F.col("reason").isNull()).drop("reason", "datetime")
-        latest = latest_per_key(good, ["station_id", "hour"],
-                                ["loaded_at", "count", "registered"])
-        clean = (latest.withColumnRenamed("hour", "datetime").select(*CURATED_COLUMNS)
-                 .withColumns({"year": F.year("datetime"), "month": F.month("datetime")}))
-        # Range partitioning on (year, month, station) gives each task a
-        # contiguous slice of one or two months: few files per month, and a
-        # large month still spreads over many tasks.
-        (clean.repartitionByRange("year", "month", "station_id").write.mode("overwrite")
-         .partitionBy("year", "month").parquet(clean_path))
-        counts = checked.agg(F.count(F.lit(1)).alias("read"),
-                             F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()
-    finally:
-        checked.unpersist()
+    checked = with_validation(rentals)
+    # Rows are counted while they are written, so no pass or copy is made just to count.
+    seen, kept = Observation("checked"), Observation("clean")
+    (checked.observe(seen, F.count(F.lit(1)).alias("read"),
+                     F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
+     .where(F.col("reason").isNotNull()).select(*RENTAL_COLUMNS, "reason")
+     .write.mode("overwrite").parquet(quarantine_path))
+    clean = curated_hours(rentals).withColumns({"year": F.year("datetime"), "month": F.month("datetime")})
+    # Range partitioning on (year, month, station) gives each task a
+    # contiguous slice of one or two months: few files per month, and a
+    # large month still spreads over many tasks.
+    (clean.repartitionByRange("year", "month", "station_id")
+     .observe(kept, F.count(F.lit(1)).alias("written")).write.mode("overwrite")
+     .partitionBy("year", "month").parquet(clean_path))
+    counts, written = seen.get, kept.get["written"]
     spark = rentals.sparkSession
-    written = spark.read.parquet(clean_path).count()
+    if not written:  # a partitioned write of no rows leaves no file that holds the columns
+        clean.limit(0).write.mode("overwrite").parquet(clean_path)
     if view_name:
         tables.publish_view(spark, view_name, clean_path)
     good_rows = counts["read"] - counts["quarantined"]
@@ -134,21 +132,33 @@ MERGED_COLUMNS = ["station_id", "datetime", "system_id", "casual", "registered",
                   "loaded_at"]
 
 
+def _timed_reports(rentals: DataFrame) -> DataFrame:
+    return (rentals.withColumn("datetime", strict_hour("datetime"))
+            .where(F.col("datetime").isNotNull()).select(*MERGED_COLUMNS))
+
+
 def merge_job(rentals: DataFrame, table_path: str) -> None:
-    """Upsert labelled reports into the station-hour table in batches by loaded_at day.
+    """Upsert a delivery of labelled reports into the station-hour table.
 
     Rows without a readable hour are skipped.
     """
-    rows = (rentals.withColumn("datetime", strict_hour("datetime"))
-            .where(F.col("datetime").isNotNull()).select(*MERGED_COLUMNS))
-    merge_batches(rows, table_path, F.to_date("loaded_at"))
+    merge_reports(_timed_reports(rentals), table_path)
 
 
 def merge_rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station-hour table after merging every daily batch of labelled reports."""
+    """The station-hour table after a first load of reports and a merge of the later ones.
+
+    Reports loaded in the first half of the time span make the table; the rest, with most
+    of the corrections, are merged into it.
+    """
     path = scratch_path(spark, "merged_rental_hours")
-    merge_job(tables.rentals(spark, data_dir), path)
-    return read_merged(spark, path).select(*MERGED_COLUMNS)
+    rentals = tables.rentals(spark, data_dir)
+    loaded = F.col("loaded_at").cast("timestamp").cast("double")
+    middle = rentals.agg((F.min(loaded) + F.max(loaded)) / 2).first()[0] or 0.0
+    merge_job(rentals.where(loaded <= middle), path)
+    merge_job(rentals.where(loaded > middle), path)
+    merged = read_if_stored(spark, path)
+    return _timed_reports(rentals).limit(0) if merged is None else merged.select(*MERGED_COLUMNS)
 
 
 def _reading_bad_sql(c: str) -> str:

@@ -167,17 +167,14 @@ FROM (SELECT station_id, datetime,
 """
 
 
-def random_split(spark: SparkSession, data_dir: str, weights=(0.9, 0.1)) -> DataFrame:
-    """Sizes of a seeded 90/10 random split of all labelled rows."""
-    df = tables.rentals(spark, data_dir)
-    # Tag each row with its side in one pass instead of scanning once per sample.
-    train, holdout = prepare.random_split(df, weights)
-    tagged = (train.select(F.lit(0).alias("side"))
-              .unionAll(holdout.select(F.lit(1).alias("side"))))
-    return (tagged.agg(F.count(F.lit(1)).alias("n_rows"),
-                       F.count_if(F.col("side") == 0).alias("n_train"),
-                       F.count_if(F.col("side") == 1).alias("n_holdout"))
-            .withColumn("holdout_fraction", F.col("n_holdout") / F.col("n_rows")))
+def random_split(spark: SparkSession, data_dir: str, holdout_share: float = 0.1,
+                 seed: int = 12345) -> DataFrame:
+    """Sizes of a seeded 90/10 random split of all labelled rows, counted in one scan."""
+    side = tables.rentals(spark, data_dir).select((F.rand(seed) < holdout_share).alias("held_out"))
+    return (side.agg(F.count(F.lit(1)).alias("n_rows"),
+                     F.count_if(~F.col("held_out")).alias("n_train"),
+                     F.count_if("held_out").alias("n_holdout"))
+            .withColumn("holdout_fraction", F.try_divide("n_holdout", "n_rows")))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

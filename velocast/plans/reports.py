@@ -61,9 +61,9 @@ def system_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_stations", F.lit(0)).cast("bigint").alias("n_stations"),
         F.coalesce("n_station_hours", F.lit(0)).cast("bigint").alias("n_station_hours"),
         F.coalesce("total_count", F.lit(0)).cast("bigint").alias("total_count"),
-        (F.col("total_count") / F.col("n_station_hours")).alias("mean_count"))
+        F.try_divide("total_count", "n_station_hours").alias("mean_count"))
     grand = F.sum("total_count").over(Window.partitionBy())
-    return out.withColumn("share_of_count", F.col("total_count") / grand)
+    return out.withColumn("share_of_count", F.try_divide("total_count", grand))
 
 
 def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from velocast.operators.models import demand_pipeline, training_rows
 from velocast.schemas import FEATURE_SLOTS, SEED
 from velocast.session import scratch_path, stable_path
 from velocast.sources import tables
-from velocast.sources.models import load_pipeline, save_model
+from velocast.sources.models import load_pipeline, model_exists, save_model
 
 _model_lock = threading.Lock()
 log = logging.getLogger(__name__)
@@ -72,20 +72,30 @@ def train_job(rentals: DataFrame, model_path: str, regressor=None) -> dict:
 
 
 def model_path_for(spark: SparkSession, data_dir: str, kind: str = "gbt") -> str:
-    """Where this application keeps the demand pipeline trained on ``data_dir``."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Where this application keeps the demand pipeline trained on ``data_dir``.
+
+    The path depends on the names, sizes and times of the labelled table's files, so a
+    changed table gets a new model.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(tables.table_path(data_dir, "rental_hours"))
+             .select("path", "length", "modificationTime"))
+    # One number from all files: the table may have very many.
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {state[0]} {state[1]}".encode()).hexdigest()[:16]
     return stable_path(spark, f"models/demand-{kind}-{digest}")
 
 
 def trained_pipeline(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved demand pipeline for ``data_dir``, trained once per application."""
+    """The saved demand pipeline for ``data_dir``, trained only if there is none yet.
+
+    A saved model that can't be read or expects other features is an error.
+    """
     path = model_path_for(spark, data_dir)
     with _model_lock:
-        try:
-            return load_pipeline(path)
-        except Exception:
+        if not model_exists(spark, path):
             train_job(tables.rentals(spark, data_dir), path)
-            return load_pipeline(path)
+        return load_pipeline(path)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:

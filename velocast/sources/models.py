@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (GBTRegressionModel, LinearRegressionModel,
                                    RandomForestRegressionModel)
+from pyspark.sql import SparkSession
 
 from velocast.schemas import FEATURE_SLOTS
 
@@ -14,6 +16,17 @@ def save_model(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved at ``path``."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def model_feature_count(model) -> int | None:
     """Feature count expected by the last stage of a pipeline (or by a bare model)."""
     stage = model.stages[-1] if isinstance(model, PipelineModel) else model
