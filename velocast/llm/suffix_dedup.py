@@ -147,13 +147,13 @@ def _spans(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _shards(different: DataFrame) -> DataFrame:
-    """Repeated passages of pieces (anchor, piece, copies, data), as rows (anchor, piece, first, last)."""
+    """Repeated passages of pieces (anchor, piece, copies, skip, data), as rows (anchor, piece, first, last)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
         def done() -> pa.RecordBatch:
             flags = repeated_in_shard([r["data"] for r in held])
-            rows = [(r["anchor"], r["piece"], a, b) for r, f in zip(held, flags) if r["copies"] == 1
+            rows = [(r["anchor"], r["piece"], r["skip"] + a, r["skip"] + b) for r, f in zip(held, flags) if r["copies"] == 1
                     for a, b in _spans(f)]  # all passages of a piece with copies are repeated anyway
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)],
                                               ["anchor", "piece", "first", "last"])
@@ -177,7 +177,8 @@ def _shards(different: DataFrame) -> DataFrame:
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of ``wanted`` pieces (anchor, piece, copies, doc_id, start, count, at) from their texts.
 
-    ``left`` and ``right`` are the anchor with half a passage's other bytes before or after it, where there are so many.
+    ``left`` and ``right`` are hashes of the anchor with half a passage's other bytes before or after it, null
+    where there are fewer.
     """
     listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "piece", "copies", "start", "count", "at")).alias("cuts"))
 
@@ -190,27 +191,33 @@ def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 right = [d[x["at"]:x["at"] + ANCHOR + HALF] if x["at"] + ANCHOR + HALF <= len(d) else None
                          for d, x in zip(found, cuts)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[k] for x in cuts], pa.int64()) for k in ("anchor", "piece", "copies")]
+                    [pa.array([x[k] for x in cuts], pa.int64()) for k in ("anchor", "piece", "copies", "at")]
                     + [pa.array(c, pa.binary()) for c in (found, left, right)],
-                    ["anchor", "piece", "copies", "data", "left", "right"])
+                    ["anchor", "piece", "copies", "at", "data", "left", "right"])
 
-    return docs.join(listed, "doc_id").select("text", "cuts").mapInArrow(
-        run, "anchor long, piece long, copies long, data binary, left binary, right binary")
+    found = docs.join(listed, "doc_id").select("text", "cuts").mapInArrow(
+        run, "anchor long, piece long, copies long, at long, data binary, left binary, right binary")
+    return found.withColumns({c: F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(c), c)) for c in ("left", "right")})
 
 
 def _comparable(found: DataFrame) -> DataFrame:
-    """The pieces of ``found`` that may share a passage with another, where that isn't settled by their copies.
+    """What may be repeated of the pieces ``found``, where their copies don't settle it.
 
-    A passage has half of its bytes outside the anchor on one side of it, or more, so two pieces that
-    share one agree in ``left`` or in ``right``.
+    A passage has half of its bytes outside the anchor on one side of it, or more. So two pieces that
+    share one agree in ``left`` or in ``right``; and where a side agrees with no other piece's, passages reach
+    less than half into it, and the rest of it is cut off (``skip`` bytes at the start).
     """
     found = materialize(found, "different")
-    sides = found.select("anchor", "piece", "copies", F.explode(F.array(
-        F.when(F.col("left").isNotNull(), F.xxhash64(F.lit(0), "left")),
-        F.when(F.col("right").isNotNull(), F.xxhash64(F.lit(1), "right")))).alias("side")).filter("side is not null")
+    sides = found.select("anchor", "piece", "copies", F.explode(F.array("left", "right")).alias("side")).filter("side is not null")
     shared = sides.groupBy("side").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).filter("n > 1 and fewest = 1")
-    wanted = sides.join(shared, "side").select("anchor", "piece").distinct()
-    return found.select("anchor", "piece", "copies", "data").join(wanted, ["anchor", "piece"])
+    agreed = sides.join(shared, "side").groupBy("anchor", "piece").agg(F.collect_set("side").alias("agreed"))
+    both = found.join(agreed, ["anchor", "piece"])
+    left, right = (F.coalesce(F.array_contains("agreed", F.col(c)), F.lit(False)) for c in ("left", "right"))
+    skip = F.when(left, 0).otherwise(F.greatest(F.col("at") - HALF, F.lit(0)))
+    end = F.when(right, F.length("data")).otherwise(F.least(F.length("data"), F.col("at") + ANCHOR + HALF))
+    both = both.withColumns({"skip": skip.cast("int"), "end": end.cast("int")}).filter(F.col("end") - F.col("skip") >= PASSAGE)
+    return both.select("anchor", "piece", "copies", "skip",
+                       F.substring("data", F.col("skip") + 1, F.col("end") - F.col("skip")).alias("data"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
