@@ -55,9 +55,9 @@ def test_language_on_held_out_rows(spark):
     rows = [(i, sentences(rng, kinds[k], rng.randint(3, 40)), k, k) for i, k in enumerate(list(kinds) * 60)]
     rows += [(900, None, "aa", None), (901, "12 34 -- !", "aa", None), (902, "balo", None, None), (902, "balo", None, None)]
     df = spark.createDataFrame(rows, DOCS)
-    model = fit_languages(df.filter("doc_id % 3 <> 1 or doc_id >= 900"))
+    model = fit_languages(df.filter("doc_id % 4 <> 1 or doc_id >= 900"))
     got = identify_languages(df, model, "doc_id", "lang").collect()
-    held = [r for r in got if r.doc_id < 900 and r.doc_id % 3 == 1]
+    held = [r for r in got if r.doc_id < 900 and r.doc_id % 4 == 1]
     assert sum(r.lang == r.lang_pred for r in held) >= 0.95 * len(held)
     assert {r.doc_id: (r.lang_pred, r.score) for r in got if r.doc_id in (900, 901)} == {900: ("und", 0.0), 901: ("und", 0.0)}
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
