@@ -59,6 +59,24 @@ def strict_hour(text, trim: bool = True) -> Column:
     return F.try_to_timestamp(t, F.lit(HOUR_FORMAT)).cast("timestamp_ntz")
 
 
+# A date (year first, or month first with - or /), a blank or T, and a time with or without seconds.
+_ANY_LAYOUT = (r"^(?:(\d{4})-(\d{1,2})-(\d{1,2})|(\d{1,2})([-/])(\d{1,2})\5(\d{4}))"
+               r"[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\z")
+
+
+def any_layout_hour(text) -> Column:
+    """The trimmed text read in any of the feed's layouts of date and time; NULL if it is no real time.
+
+    Leading zeros and seconds may be missing; a date without a time is not read.
+    """
+    def part(*groups: int) -> Column:
+        return F.concat(*[F.regexp_extract(F.trim(_col(text)), _ANY_LAYOUT, g) for g in groups])
+
+    month, day, hour, minute, second = (F.lpad(part(*g), 2, "0") for g in ((2, 4), (3, 6), (8,), (9,), (10,)))
+    return strict_hour(F.concat(part(1, 7), F.lit("-"), month, F.lit("-"), day, F.lit(" "),
+                                hour, F.lit(":"), minute, F.lit(":"), second), trim=False)
+
+
 def calendar_parts(ts) -> dict[str, Column]:
     """Year, month, day of month and hour of a timestamp, by date rules."""
     t = _col(ts)

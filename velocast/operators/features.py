@@ -8,8 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.functions.categories import indicator_columns
-from velocast.functions.datetimes import calendar_parts
 from velocast.schemas import CATEGORY_COLUMNS, CATEGORY_LEVELS, FEATURE_SLOTS, LABEL_SOURCES
 
 
@@ -44,23 +42,5 @@ def feature_stages(slots=FEATURE_SLOTS, output: str = "features"):
             VectorAssembler(inputCols=list(slots), outputCol=output, handleInvalid="error")]
 
 
-def feature_columns(df: DataFrame) -> DataFrame:
-    """The feature slots as plain columns, computed with DataFrame functions."""
-    hour = F.col("datetime").try_cast("timestamp_ntz")
-    cols = {}
-    for col in CATEGORY_COLUMNS:
-        cols.update(indicator_columns(col))
-    cols.update(calendar_parts(hour))
-    return df.withColumns(cols)
-
-
-def assemble_features(df: DataFrame, slots=FEATURE_SLOTS) -> DataFrame:
-    """Pack the slots into ``features`` as an array of doubles, in slot order."""
-    check_slots(slots)
-    with_slots = feature_columns(df)
-    return with_slots.withColumn(
-        "features", F.array(*[F.col(s).cast("double") for s in slots]))
-
-
 def vector_as_array(df: DataFrame, column: str = "features") -> DataFrame:
     return df.withColumn(column, vector_to_array(F.col(column)))

@@ -16,7 +16,7 @@ from velocast.functions.missing import all_present
 from velocast.operators.features import feature_stages
 from velocast.operators.prepare import is_holdout, keyed_bucket, station_hour_key
 from velocast.operators.validation import latest_per_key
-from velocast.schemas import NUMERIC_OBSERVATIONS, SEED
+from velocast.schemas import FEATURE_SLOTS, NUMERIC_OBSERVATIONS, SEED
 
 # Columns a training row carries into the pipeline.
 TRAINING_COLUMNS = ["station_id", "system_id", "datetime", *NUMERIC_OBSERVATIONS,
@@ -78,9 +78,9 @@ def linear_regressor(max_iter: int = 100, reg_param: float = 0.0,
                             fitIntercept=fit_intercept, tol=1e-10)
 
 
-def demand_pipeline(regressor) -> Pipeline:
+def demand_pipeline(regressor, slots=FEATURE_SLOTS) -> Pipeline:
     """Feature stages followed by the regressor."""
-    return Pipeline(stages=[*feature_stages(), regressor])
+    return Pipeline(stages=[*feature_stages(slots), regressor])
 
 
 def predict(model, df: DataFrame) -> DataFrame:

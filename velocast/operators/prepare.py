@@ -9,30 +9,6 @@ from velocast.functions.missing import all_present
 from velocast.schemas import HOLDOUT_FROM_BUCKET, SEED, SPLIT_BUCKETS
 
 
-def select_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Keep the named columns, in the order given."""
-    return df.select(*cols)
-
-
-def derive_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add or replace several computed columns in one projection."""
-    return df.withColumns(columns)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename, e.g. the target ``count`` to ``label``."""
-    return df.withColumnRenamed(old, new)
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns; text that does not convert becomes NULL instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def drop_missing(df: DataFrame, subset=None) -> DataFrame:
     """Remove rows with a NULL, or a NaN in a floating column, among ``subset`` (default all)."""
     return df.where(all_present(df, subset))

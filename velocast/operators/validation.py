@@ -49,7 +49,7 @@ def with_validation(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, remaining columns breaking ties.
 
-    Written as a max over a struct, so it is a hash aggregate with a map-side
+    Written as a max over a struct, so it is an aggregate with a map-side
     partial step: a key holding a third of all rows still shrinks to one row
     per input partition before the shuffle, unlike a window sort.
     """

@@ -27,6 +27,10 @@ def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_hours")
 
 
+def observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "observed_hours")
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
 
