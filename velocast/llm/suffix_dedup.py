@@ -121,20 +121,24 @@ def repeated_in_shard(texts: list[bytes]) -> list[np.ndarray]:
     c = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     begin = np.cumsum([0] + [len(t) + 1 for t in texts])
     # Ends of pieces are 1 and come before all bytes; 0 ends the whole.
-    symbols = c.astype(np.int32) + 2
+    symbols = np.zeros(len(c) + 1, np.int32)
+    symbols[:-1] = c
+    symbols[:-1] += 2
     symbols[begin[1:] - 1] = 1
-    order = sort_suffixes(np.append(symbols, 0))
-    room = np.repeat(begin[1:] - 1, np.diff(begin)) - np.arange(len(c))
+    order = sort_suffixes(symbols)
+    room = np.repeat((begin[1:] - 1).astype(np.int32), np.diff(begin))
+    room -= np.arange(len(c), dtype=np.int32)
     order = order[order < len(c)]
     order = order[room[order] >= PASSAGE]  # neighbours with an equal passage stay neighbours
     again = np.zeros(len(c), bool)
     same = np.ones(max(0, len(order) - 1), bool)
-    alive = np.arange(len(same))
-    for k in range(0, PASSAGE, 8):  # common prefixes of neighbours, eight bytes at a time
-        words = np.lib.stride_tricks.as_strided(c, (max(0, len(c) - 7), 8), (1, 1))
-        differ = (words[order[alive] + k] != words[order[alive + 1] + k]).any(axis=1)
-        same[alive[differ]] = False
-        alive = alive[~differ]
+    words = np.lib.stride_tricks.as_strided(c, (max(0, len(c) - 7), 8), (1, 1))
+    for first in range(0, len(same), 1 << 20):  # so many neighbours at a time, to bound memory
+        alive = np.arange(first, min(first + (1 << 20), len(same)))
+        for k in range(0, PASSAGE, 8):  # their common prefixes, eight bytes at a time
+            differ = (words[order[alive] + k] != words[order[alive + 1] + k]).any(axis=1)
+            same[alive[differ]] = False
+            alive = alive[~differ]
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
     return [again[b:b + len(t) - PASSAGE + 1] for t, b in zip(texts, begin)]
@@ -224,7 +228,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """The repeated bytes of ``docs`` (doc_id, text; ids unique) as rows of doc_id and spans (first, last + 1)."""
     cuts = materialize(cut(docs), "pieces")
     anchors = cuts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("p"), F.max("piece").alias("q"))
-    shared = materialize(cuts.join(anchors.filter("n > 1").select("anchor", (F.col("p") == F.col("q")).alias("equal")), "anchor"), "shared")
+    # Written out first: Spark can only split a frequent anchor's pieces in a join that no aggregate feeds directly.
+    again = materialize(anchors.filter("n > 1").select("anchor", (F.col("p") == F.col("q")).alias("equal")), "anchors")
+    shared = materialize(cuts.join(again, "anchor"), "shared")
     different = shared.filter("not equal").groupBy("anchor", "piece").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count", "at")).alias("first"))
     found = _shards(_comparable(_fetch(docs, different.select("anchor", "piece", "copies", "first.*"))))

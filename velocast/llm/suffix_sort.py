@@ -24,10 +24,11 @@ def on_disk(n: int, fill: int, dtype=np.int32) -> np.ndarray:
 
 def _rising(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one; the last (the sentinel) counts as smaller."""
-    step = np.sign(np.diff(text.astype(np.int64)))
-    at = np.where(step != 0, np.arange(len(step)), len(step))
+    step = np.sign(np.diff(text)).astype(np.int8)
+    at = np.arange(len(step), dtype=np.int32)
+    at[step == 0] = len(step)
     following = np.minimum.accumulate(at[::-1])[::-1]
-    return np.append(np.append(step, 1)[following] > 0, True)
+    return np.append(np.append(step, np.int8(1))[following] > 0, True)
 
 
 def _induce(queue: np.ndarray, key: np.ndarray, wanted: np.ndarray, heads: np.ndarray, block: int = 1 << 16) -> None:
@@ -73,7 +74,10 @@ def _fill(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, ends: np.ndar
     queue[ends[c[order]] - last + np.arange(len(c))] = seeds[order]
     _induce(queue, text, ~rising, np.concatenate(([0], ends[:-1])))
     placed = np.asarray(queue)
-    queue[np.flatnonzero((placed > 0) & rising[np.maximum(placed, 0)] & (np.arange(n) > 0))] = -1
+    used = placed > 0
+    used &= rising[placed]
+    used[0] = False
+    queue[used] = -1
     _induce(queue[::-1], (len(ends) - 1) - text, rising, (n - ends)[::-1].copy())
     return queue
 
