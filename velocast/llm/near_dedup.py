@@ -3,7 +3,9 @@
 In each signature, an element ranks the places by a random permutation of its own, so its values in
 the places depend on each other. That lowers the variance against independent hashes, and an element can stop
 as soon as its next rank can't lower any place. Bands of the signature name candidates, which are
-confirmed on their full sets of shingles, and union-find joins the confirmed links into groups.
+confirmed on their full sets of shingles, and union-find joins the confirmed links into groups. Most groups
+come together around the centres of their buckets; then every other pair of a bucket that can be a link is
+compared, where texts that share a template are told apart by their rarer shingles.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ PLACES = 128
 BAND = 4
 #: A pair whose signatures agree less than this is five standard deviations from a link.
 MIN_AGREEMENT = 0.55
-#: Candidates are compared with the centres of their buckets so many times, each time with others.
+#: Most links are found in so many rounds, in which members meet the centres of their buckets only.
 ROUNDS = 4
+#: After that, buckets of up to so many members are compared pair by pair, larger ones by their members' rarer shingles.
+SMALL_BUCKET = 8
+#: Shingles are counted by so many leading bits of their hashes, to tell rare ones from frequent ones.
+CELL_BITS = 20
 
 _STEPS = np.cumsum(np.full(PLACES, 0x9E3779B97F4A7C15, np.uint64))
 _RANK = np.uint64(40)  # a place's value: the rank, then 40 random bits
@@ -161,7 +167,7 @@ def _forest(links: DataFrame) -> DataFrame:
     return links.mapInArrow(run, "a long, b long")
 
 
-def _candidates(members: DataFrame, rank: int) -> DataFrame:
+def _with_centres(members: DataFrame, rank: int) -> DataFrame:
     """Pairs of each bucket's members with its centre, if they aren't in one group already.
 
     ``members`` has key, id, weight, n and comp. In the first round the centre is the member with the fullest
@@ -177,13 +183,90 @@ def _candidates(members: DataFrame, rank: int) -> DataFrame:
     return pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
 
 
+def _with_each_other(members: DataFrame) -> DataFrame:
+    """Pairs of a bucket's members (key, id, n, comp) that aren't in one group already."""
+    one, two = (members.select("key", *(F.col(c).alias(c + k) for c in ("id", "n", "comp"))) for k in "12")
+    pairs = one.join(two, "key").filter(
+        "id1 < id2 and comp1 <> comp2" f" and 100 * least(n1, n2) >= {MIN_PERCENT} * greatest(n1, n2)")
+    return pairs.select(F.col("id1").alias("a"), F.col("id2").alias("b"))
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` fall into each cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            part = batch.column("text").to_pylist()
+            for a, b in text_chunks(part):
+                n += np.bincount(_cells(np.concatenate(shingle_sets(part[a:b]))), minlength=len(n))
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(n[at])], ["cell", "n"])
+
+    found = texts.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts[found["cell"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def _rarer_shingles(texts: DataFrame) -> DataFrame:
+    """The rarer shingles of ``texts`` (id, comp, text) as rows (shingle, id, comp, n, reach).
+
+    All texts rank their n shingles in one order, from rare to frequent. If a shingle is the first that two texts
+    share, they share no more than either has from there on. ``reach`` is the size of the largest text that can
+    still be linked then; shingles that leave too few for any link have no row.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch.column("text").to_pylist()
+            for a, b in text_chunks(part):
+                sets = shingle_sets(part[a:b])
+                sizes = np.array([len(s) for s in sets])
+                first = sizes * (100 - MIN_PERCENT) // 100 + 1
+                rare = [s[np.argsort(counts.value[_cells(s)], kind="stable")[:k]] for s, k in zip(sets, first)]
+                of = np.repeat(np.arange(len(sets)), first)
+                left = sizes[of] - np.concatenate([np.arange(k) for k in first])
+                ids = pa.array(of + a)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(rare).view(np.int64)), batch.column("id").take(ids), batch.column("comp").take(ids),
+                    pa.array(sizes[of]), pa.array((100 + MIN_PERCENT) * left // MIN_PERCENT - sizes[of])],
+                    ["shingle", "id", "comp", "n", "reach"])
+
+    return texts.select("id", "comp", "text").mapInArrow(run, "shingle long, id long, comp long, n long, reach long")
+
+
+def _with_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Pairs of ``texts`` (id, comp, text) that can be links by their rarer shingles and aren't in one group already.
+
+    Groups that share a shingle are paired first and their members after that, so a large group's
+    members never meet each other.
+    """
+    rare = materialize(_rarer_shingles(texts), "rarer-shingles")
+    # The smaller text of a link reaches its own size at least.
+    mixed = rare.groupBy("shingle").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.max(F.col("reach") - F.col("n")).alias("spare"))
+    rare = materialize(rare.join(mixed.filter("low <> high and spare >= 0").select("shingle"), "shingle"), "shared-shingles")
+    small = rare.filter("reach >= n").select("shingle", F.col("comp").alias("comp1"), F.col("id").alias("id1"), F.col("n").alias("n1"), F.col("reach").alias("reach1"))
+    large = rare.select("shingle", F.col("comp").alias("comp2"), F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("reach").alias("reach2"))
+    groups = small.groupBy("shingle", "comp1").agg(F.min("n1").alias("least"), F.max("reach1").alias("most")).join(
+        large.groupBy("shingle", "comp2").agg(F.min("n2").alias("low"), F.max("n2").alias("high")), "shingle").filter(
+        "comp1 <> comp2 and low <= most and high >= least").select("shingle", "comp1", "comp2")
+    pairs = groups.join(small, ["shingle", "comp1"]).join(large, ["shingle", "comp2"]).filter(
+        "n1 <= n2 and n2 <= reach1 and n1 <= reach2")
+    return pairs.select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b"))
+
+
 def group_near_duplicates(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose texts share 75% of their runs of five words or more.
 
     Returns doc_id, n_shingles, component_id (the least doc_id that links lead to) and kept (doc_id is
     component_id) for each row with a doc_id. Null texts and texts without words link to nothing. Equal
-    sets are one candidate, whatever their number, and a bucket's members are compared with its centre and not
-    with each other, so work grows with the rows and not with the square of a group.
+    sets are one candidate, whatever their number. A bucket's members are compared with its centres first, and
+    then only with members that this left in other groups, so work doesn't grow with the square of a group.
     """
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
     sketches = materialize(sketch(docs), "sketches")
@@ -197,23 +280,39 @@ def group_near_duplicates(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     texts = materialize(docs.join(weight, docs["doc_id"] == weight["id"]).groupBy("id").agg(
         F.max("weight").alias("weight"), F.max("text").alias("text")), "candidate-texts")
     marks = sets.select(F.col("doc_id").alias("id"), "signature").join(texts.select("id"), "id")
-    members = members.join(texts.select("id", "weight"), "id").select("key", "id", "n", "weight")
+    text = texts.select("id", "text")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        near = _agreeing(pairs.join(marks.toDF("a", "sa"), "a").join(marks.toDF("b", "sb"), "b"))
+        return materialize(_forest(_confirmed(near.join(text.toDF("a", "ta"), "a").join(text.toDF("b", "tb"), "b"))), "links")
+
+    members = members.join(texts.select("id", "weight"), "id").select("key", "id", "n", "weight", "members")
+
+    def grouped() -> DataFrame:
+        return members.join(comps, F.col("id") == F.col("node"), "left").select(
+            "key", "id", "n", "weight", "members", F.coalesce("component", "id").alias("comp"))
+
     comps, links, tried = None, None, None
     for rank in range(rounds):
-        now = members.withColumn("comp", F.col("id")) if comps is None else members.join(
-            comps, F.col("id") == F.col("node"), "left").select("key", "id", "n", "weight", F.coalesce("component", "id").alias("comp"))
-        pairs = _candidates(now, rank)
+        pairs = _with_centres(members.withColumn("comp", F.col("id")) if comps is None else grouped(), rank)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        near = _agreeing(pairs.join(marks.toDF("a", "sa"), "a").join(marks.toDF("b", "sb"), "b"))
-        text = texts.select("id", "text")
-        found = materialize(_forest(_confirmed(near.join(text.toDF("a", "ta"), "a").join(text.toDF("b", "tb"), "b"))), "links")
+        found = linked(pairs)
         if rank and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         comps = connected_components(links)
+    now = grouped()
+    mixed = now.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low <> high").select("key")
+    now = materialize(now.join(mixed, "key"), "mixed-buckets")
+    pairs = _with_each_other(now.filter(F.col("members") <= SMALL_BUCKET))
+    large = now.filter(F.col("members") > SMALL_BUCKET).select("id", "comp").distinct()
+    if not large.isEmpty():
+        pairs = pairs.unionByName(_with_rare_shingles(text.join(large, "id")))
+    links = links.unionByName(linked(materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")))
+    comps = connected_components(links)
     groups = first.join(comps, F.col("id") == F.col("node"), "left").select(
         F.col("set_id").alias("s"), F.coalesce("component", "id").alias("component_id"))
     out = sketches.select("doc_id", "n_shingles", "set_id").join(groups, F.col("set_id") == F.col("s"), "left")
