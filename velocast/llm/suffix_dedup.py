@@ -4,7 +4,8 @@ A passage is a string of ``PASSAGE`` bytes. Every passage has an anchor, the lea
 strings by hash, and equal passages have equal anchors; so all passages around one anchor are kept together as
 one piece of text, and pieces are dealt into shards by their anchor. Anchors that occur once need no look, and
 equal pieces are one piece with a number of copies. The different pieces of an anchor go into the shard's
-suffix array (see ``suffix_sort``): a passage that occurs again stands next to its equal there.
+suffix array (see ``suffix_sort``): a passage that occurs again stands next to its equal there. An anchor
+whose pieces would fill more than a shard has its passages dealt out one by one, by hashes of their bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.common import documents, materialize, mix, unique_documents
@@ -178,6 +179,31 @@ def _shards(different: DataFrame) -> DataFrame:
         run, "anchor long, piece long, first long, last long")
 
 
+def _one_by_one(different: DataFrame) -> DataFrame:
+    """The same as ``_shards``, for anchors with more pieces than fit a shard: equal passages meet by 128-bit hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                data = part.column("data").to_pylist()
+                count = np.array([len(d) - PASSAGE + 1 for d in data])
+                hashes = b"".join(hashlib.blake2b(d[i:i + PASSAGE], digest_size=16).digest() for d, n in zip(data, count) for i in range(n))
+                h = np.frombuffer(hashes, np.int64).reshape(-1, 2)
+                of = pa.array(np.repeat(np.arange(len(data)), count))
+                first = part.column("skip").to_numpy().repeat(count) + np.concatenate([np.arange(n) for n in count])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(h[:, 0].copy()), pa.array(h[:, 1].copy()), *(part.column(c).take(of) for c in ("anchor", "piece", "copies")),
+                     pa.array(first.astype(np.int64))], ["h", "k", "anchor", "piece", "copies", "first"])
+
+    passages = materialize(different.mapInArrow(run, "h long, k long, anchor long, piece long, copies long, first long"), "passages")
+    again = passages.groupBy("h", "k").agg(F.count("*").alias("n")).filter("n > 1").select("h", "k")
+    found = passages.filter("copies = 1").join(again, ["h", "k"])
+    # Neighbouring passages of a piece are one row.
+    run_of = F.col("first") - F.row_number().over(Window.partitionBy("anchor", "piece").orderBy("first"))
+    return found.select("anchor", "piece", "first", run_of.alias("run")).groupBy("anchor", "piece", "run").agg(
+        F.min("first").alias("first"), (F.max("first") + 1).alias("last")).drop("run")
+
+
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of ``wanted`` pieces (anchor, piece, copies, doc_id, start, count, at) from their texts.
 
@@ -227,13 +253,20 @@ def _comparable(found: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The repeated bytes of ``docs`` (doc_id, text; ids unique) as rows of doc_id and spans (first, last + 1)."""
     cuts = materialize(cut(docs), "pieces")
-    anchors = cuts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("p"), F.max("piece").alias("q"))
+    anchors = cuts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("p"), F.max("piece").alias("q"),
+                                         F.sum(F.col("count") + PASSAGE - 1).alias("bytes"))
     # Written out first: Spark can only split a frequent anchor's pieces in a join that no aggregate feeds directly.
-    again = materialize(anchors.filter("n > 1").select("anchor", (F.col("p") == F.col("q")).alias("equal")), "anchors")
-    shared = materialize(cuts.join(again, "anchor"), "shared")
+    again = materialize(anchors.filter("n > 1").select("anchor", (F.col("p") == F.col("q")).alias("equal"), "bytes"), "anchors")
+    frequent = again.filter((F.col("bytes") > SHARD_BYTES) & ~F.col("equal")).select("anchor")
+    shared = materialize(cuts.join(again.drop("bytes"), "anchor"), "shared")
     different = shared.filter("not equal").groupBy("anchor", "piece").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count", "at")).alias("first"))
-    found = _shards(_comparable(_fetch(docs, different.select("anchor", "piece", "copies", "first.*"))))
+    open_ = _comparable(_fetch(docs, different.select("anchor", "piece", "copies", "first.*")))
+    if frequent.isEmpty():
+        found = _shards(open_)
+    else:
+        found = _shards(open_.join(frequent, "anchor", "left_anti")).unionByName(
+            _one_by_one(open_.join(frequent, "anchor", "left_semi")))
     copied = different.filter("copies > 1").select("anchor", "piece")
     end = F.col("start") + PASSAGE - 1
     whole = shared.filter("equal").select("doc_id", "start", "count").unionByName(
