@@ -72,11 +72,11 @@ def test_quality_on_held_out_rows(spark):
         words = sentences(rng, ["ba", "lo", "mi", "tan"], rng.randint(5, 60))
         rows.append((i, words + "." if good else words.upper().replace(" ", "!! "), int(good)))
     df = spark.createDataFrame(rows + [(900, None, None), (901, "", 1)], "doc_id long, text string, quality int")
-    got = score_quality(df, fit_quality(df.filter("doc_id % 5 <> 0")), "doc_id", "quality").collect()
+    got = score_quality(df, fit_quality(df, df.filter("doc_id % 5 <> 0")), "doc_id", "quality").collect()
     held = [r for r in got if r.doc_id % 5 == 0 and r.quality is not None and r.doc_id < 900]
     assert all((r.score >= 0.3) == bool(r.quality) for r in held) and len(held) > 40
     assert len(got) == 242 and all(0 <= r.score <= 1 for r in got)
-    assert score_quality(df, fit_quality(df.limit(0)), "doc_id").count() == 242
+    assert score_quality(df, fit_quality(df, df.limit(0)), "doc_id").count() == 242
 
 
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.common import documents, hashed_words, text_chunks
+from velocast.llm.common import documents, hashed_words, materialize, text_chunks
+from velocast.llm.language import sampled
 from velocast.sources.tables import read_table
 
 HALF = 1 << 15
@@ -34,19 +35,28 @@ _SHAPES[128:] = 32
 _REPEATED = 64
 
 
+def _own(values: np.ndarray, of: np.ndarray, steps: int, end: int) -> np.ndarray:
+    """The value ``steps`` places on, or ``end`` where that is in another text; ``of`` is each place's text."""
+    after = np.full(len(values), end, values.dtype)
+    after[:-steps] = np.where(of[steps:] == of[:-steps], values[steps:], end)
+    return after
+
+
 def indicators(texts: Sequence[str | None]) -> np.ndarray:
-    """A row of 0 and 1 for each text, with a column for each hashed n-gram."""
+    """A row of 0 and 1 for each text, with a column for each hashed n-gram of that text alone."""
     flags = np.zeros((len(texts), BUCKETS), np.uint8)
     c, starts, word, of = hashed_words(texts)
+    if not len(c):
+        return flags
+    text = np.repeat(np.arange(len(texts)), [len((t or "").encode("utf-8", "surrogatepass")) + 1 for t in texts])
+    w = c.astype(np.uint32)
+    h = (w * np.uint32(0x9E3779B1) + _own(w, text, 1, 10) * np.uint32(0x85EBCA6B) + _own(w, text, 2, 10)) * np.uint32(0xC2B2AE35)
+    flags[text, (h ^ h >> 15) >> 17] = 1
     if len(starts):
-        w = c.astype(np.uint32)
-        h = (w[:-2] * np.uint32(0x9E3779B1) + w[1:-1] * np.uint32(0x85EBCA6B) + w[2:]) * np.uint32(0xC2B2AE35)
-        ends = np.cumsum([len((t or "").encode("utf-8", "surrogatepass")) + 1 for t in texts])
-        flags[np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[:-2], (h ^ h >> 15) >> 17] = 1
         shape = np.bitwise_or.reduceat(_SHAPES[c], starts)
         shape[1:][(word[1:] == word[:-1]) & (of[1:] == of[:-1])] |= _REPEATED
-        s = np.concatenate((shape.astype(np.uint32), np.zeros(2, np.uint32)))
-        h = ((s[:-2] << 14) + (s[1:-1] << 7) + s[2:] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        s = shape.astype(np.uint32)
+        h = ((s << 14) + (_own(s, of, 1, 0) << 7) + _own(s, of, 2, 0) + np.uint32(1)) * np.uint32(0x9E3779B1)
         flags[of, HALF + ((h ^ h >> 15) >> 17)] = 1
     return flags
 
@@ -106,20 +116,19 @@ def fit_support_vectors(rows: list[np.ndarray], good: np.ndarray, shares: tuple[
     return QualityModel((weight * ratio).astype(np.float32), bias, slope, shift)
 
 
-def fit_quality(labelled: DataFrame, rows_per_class: int = TRAIN_ROWS_PER_CLASS) -> QualityModel:
-    """Learn from ``labelled`` (doc_id, text, quality 0 or 1); null labels are passed over.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAIN_ROWS_PER_CLASS) -> QualityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
 
-    At most about ``rows_per_class`` rows of each class are read, chosen by a hash of doc_id. Tasks turn
-    them into indices; the fit itself is one task over that bounded sample.
+    At most about ``rows_per_class`` labels of each class are used, chosen by a hash of doc_id before any text
+    is read; so few rows go to every task, and no text is shuffled but theirs. Null labels are passed over.
+    Tasks turn the texts into indices; the fit itself is one task over that bounded sample.
     """
-    rows = labelled.filter("quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-    found = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    marked = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    found = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
     if not found:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, 0.0)
-    limit = F.lit(0)
-    for k, n in found.items():
-        limit = F.when(F.col("quality") == k, int(min(1.0, rows_per_class / n) * 1_000_000)).otherwise(limit)
-    rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
+    chosen = materialize(sampled(marked, "quality", found, rows_per_class), "labelled-sample")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,6 +176,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, labels)
     scored = score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model, "doc_id", "held_out")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
