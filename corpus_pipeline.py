@@ -11,22 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.common import documents, materialize, unique_documents
-from velocast.llm.language import UNKNOWN, fit_languages, identify_languages
+from velocast.llm.language import fit_languages, identify_languages
 from velocast.llm.mixing import mix_documents
 from velocast.llm.near_dedup import group_near_duplicates
 from velocast.llm.pieces import default_model, encode_pieces
 from velocast.llm.suffix_dedup import remove_repeats
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: A text whose likeliest language is less probable than this is in none of the known ones.
-MIN_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts in no known language (null ones and those without letters too); fill in null langs."""
     found = identify_languages(docs, fit_languages(docs), *COLUMNS)
-    sure = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.filter(sure).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return found.filter("alike").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
