@@ -23,12 +23,6 @@ TRAINING_COLUMNS = ["station_id", "system_id", "datetime", *NUMERIC_OBSERVATIONS
                     "label", "is_holdout"]
 
 
-def is_usable(rentals: DataFrame):
-    """True for a report with a readable hour and complete observations and count."""
-    return (strict_hour("datetime").isNotNull()
-            & all_present(rentals, NUMERIC_OBSERVATIONS + ["count"]))
-
-
 def usable_rows(rentals: DataFrame) -> DataFrame:
     """Reports with a readable hour and complete observations and count.
 
@@ -40,19 +34,37 @@ def usable_rows(rentals: DataFrame) -> DataFrame:
                     & all_present(df, NUMERIC_OBSERVATIONS + ["count"]))
 
 
+def _labelled(latest: DataFrame, *extra: str) -> DataFrame:
+    bucket = keyed_bucket(station_hour_key(F.col("station_id"), hour_text(F.col("hour"))))
+    return latest.select(
+        "station_id", "system_id", F.col("hour").alias("datetime"), *NUMERIC_OBSERVATIONS,
+        F.col("count").cast("double").alias("label"),
+        is_holdout(bucket).alias("is_holdout"), "loaded_at", *extra)
+
+
 def training_rows(rentals: DataFrame) -> DataFrame:
     """One row per station-hour (greatest loaded_at, then greatest count), labelled
     and tagged with the keyed holdout flag.
 
     ``datetime`` becomes the hour as a timestamp; ``label`` is count as a double.
     """
-    usable = usable_rows(rentals).drop("datetime")
-    latest = latest_per_key(usable, ["station_id", "hour"], ["loaded_at", "count"])
-    bucket = keyed_bucket(station_hour_key(F.col("station_id"), hour_text(F.col("hour"))))
-    return latest.select(
-        "station_id", "system_id", F.col("hour").alias("datetime"), *NUMERIC_OBSERVATIONS,
-        F.col("count").cast("double").alias("label"),
-        is_holdout(bucket).alias("is_holdout"), "loaded_at")
+    usable = usable_rows(rentals).drop("datetime", "casual", "registered")
+    return _labelled(latest_per_key(usable, ["station_id", "hour"], ["loaded_at", "count"]))
+
+
+def counted_training_rows(rentals: DataFrame) -> DataFrame:
+    """``training_rows`` with n_read and n_usable, the reports that each row stands for.
+
+    Reports of a station-hour that has no usable one (or no readable hour) stay as a row with a null
+    label, so the counts of the whole table add up without reading it again.
+    """
+    df = rentals.withColumn("hour", strict_hour("datetime")).drop("datetime", "casual", "registered")
+    usable = F.col("hour").isNotNull() & all_present(df, NUMERIC_OBSERVATIONS + ["count"])
+    rest = [c for c in df.columns if c not in ("station_id", "hour", "loaded_at", "count")]
+    best = F.max(F.when(usable, F.struct("loaded_at", "count", *rest))).alias("best")
+    rows = df.groupBy("station_id", "hour").agg(
+        best, F.count(F.lit(1)).alias("n_read"), F.count_if(usable).alias("n_usable"))
+    return _labelled(rows.select("station_id", "hour", "best.*", "n_read", "n_usable"), "n_read", "n_usable")
 
 
 def gbt_regressor(max_iter: int = 10, max_depth: int = 5, step_size: float = 0.1,

@@ -74,13 +74,21 @@ CURATED_COLUMNS = ["station_id", "system_id", "datetime", "season", "holiday", "
                    "count", "loaded_at"]
 
 
-def curated_hours(rentals: DataFrame) -> DataFrame:
+CURATED_ORDER = ["loaded_at", "count", "registered"]
+
+
+def curated_hours(rentals: DataFrame, *columns: str) -> DataFrame:
     """Good reports only, one per station-hour: greatest loaded_at, then count, then
-    registered; ``datetime`` becomes the hour as a timestamp."""
+    registered; ``datetime`` becomes the hour as a timestamp.
+
+    With ``columns`` only those are kept beside station_id, datetime and the three that
+    decide, so that nothing else is shuffled.
+    """
     checked = with_validation(rentals)
-    good = checked.where(F.col("reason").isNull()).drop("reason", "datetime")
-    latest = latest_per_key(good, ["station_id", "hour"], ["loaded_at", "count", "registered"])
-    return latest.withColumnRenamed("hour", "datetime").select(*CURATED_COLUMNS)
+    keep = [c for c in CURATED_COLUMNS if not columns or c in ("station_id", "datetime", *CURATED_ORDER, *columns)]
+    good = checked.where(F.col("reason").isNull()).select("hour", *[c for c in keep if c != "datetime"])
+    latest = latest_per_key(good, ["station_id", "hour"], CURATED_ORDER)
+    return latest.withColumnRenamed("hour", "datetime").select(*keep)
 
 
 def curate_job(rentals: DataFrame, clean_path: str, quarantine_path: str,

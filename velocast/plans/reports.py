@@ -18,13 +18,13 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
-def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated_hours(tables.rentals(spark, data_dir))
+def _curated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return curated_hours(tables.rentals(spark, data_dir), *columns)
 
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rentals by hour of day on working and non-working days."""
-    df = _curated(spark, data_dir)
+    df = _curated(spark, data_dir, "workingday", "casual")
     return (df.groupBy(F.hour("datetime").alias("hour"), "workingday")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.avg("count").alias("mean_count"), F.avg("casual").alias("mean_casual"),
@@ -34,7 +34,7 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_by_season_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals and temperature by season and weather category, with the share of rows."""
-    df = _curated(spark, data_dir)
+    df = _curated(spark, data_dir, "season", "weather", "temp")
     cells = (df.groupBy("season", "weather")
              .agg(F.count(F.lit(1)).alias("n_rows"),
                   F.sum(F.col("count").cast("bigint")).alias("total_count"),
@@ -46,7 +46,7 @@ def demand_by_season_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals per bike-share system with its city; systems without rows show zeros."""
-    df = _curated(spark, data_dir)
+    df = _curated(spark, data_dir, "system_id")
     # Two-level aggregation: per station first, so a hot system is already
     # reduced to one row per station before the per-system step.
     per_station = (df.groupBy("system_id", "station_id")
@@ -68,7 +68,7 @@ def system_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals by calendar month, with the share made by registered users."""
-    df = _curated(spark, data_dir)
+    df = _curated(spark, data_dir, "count")
     total = F.sum(F.col("count").cast("bigint"))
     return (df.groupBy(F.year("datetime").alias("year"), F.month("datetime").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_rows"), total.alias("total_count"),
@@ -131,7 +131,7 @@ def approx_count_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFr
     percentile_approx keeps a bounded sketch per group, so a busy hour costs the
     same memory as a quiet one; its rank error is at most n / QUANTILE_ACCURACY.
     """
-    df = _curated(spark, data_dir)
+    df = _curated(spark, data_dir, "count")
     q = F.percentile_approx("count", [0.5, 0.9], QUANTILE_ACCURACY)
     return (df.groupBy(F.hour("datetime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))

@@ -20,7 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from velocast.operators import models
 from velocast.operators.evaluate import regression_metrics
-from velocast.operators.models import demand_pipeline, training_rows
+from velocast.operators.models import counted_training_rows, demand_pipeline, training_rows
 from velocast.schemas import FEATURE_SLOTS, SEED
 from velocast.session import scratch_path, stable_path
 from velocast.sources import tables
@@ -45,9 +45,9 @@ def train_job(rentals: DataFrame, model_path: str, regressor=None) -> dict:
     Returns counts (read, dropped before assembly, train, holdout) and metrics.
     """
     regressor = regressor or models.gbt_regressor()
-    rows = training_rows(rentals).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = counted_training_rows(rentals).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, holdout = _split(rows)
+        train, holdout = _split(rows.where(F.col("label").isNotNull()))
         model = demand_pipeline(regressor).fit(train)
         save_model(model, model_path)
         saved = load_pipeline(model_path)
@@ -58,10 +58,9 @@ def train_job(rentals: DataFrame, model_path: str, regressor=None) -> dict:
             F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
             F.sqrt(F.avg(F.pow(F.col("label") - F.col("baseline"), 2))).alias("baseline_rmse"),
         ).first()
-        n_train = rows.agg(F.count_if(~F.col("is_holdout"))).first()[0]
-        counted = rentals.agg(F.count(F.lit(1)).alias("read"),
-                              F.count_if(models.is_usable(rentals)).alias("usable")).first()
-        n_read, n_usable = counted["read"], counted["usable"]
+        n_train, n_read, n_usable = rows.agg(
+            F.count_if(F.col("label").isNotNull() & ~F.col("is_holdout")),
+            F.coalesce(F.sum("n_read"), F.lit(0)), F.coalesce(F.sum("n_usable"), F.lit(0))).first()
     finally:
         rows.unpersist()
     report = {"n_read": n_read, "n_dropped": n_read - n_usable, "n_train": n_train,

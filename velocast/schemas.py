@@ -23,6 +23,12 @@ RENTAL_DDL = (
     "windspeed DOUBLE, casual INT, registered INT, `count` INT, loaded_at TIMESTAMP_NTZ"
 )
 FORECAST_COLUMNS = ["station_id"] + OBSERVATION_COLUMNS
+FORECAST_DDL = (
+    "station_id BIGINT, datetime STRING, season INT, holiday INT, workingday INT, weather INT, "
+    "temp DOUBLE, atemp DOUBLE, humidity DOUBLE, windspeed DOUBLE"
+)
+OBSERVED_DDL = ("station_id BIGINT, datetime STRING, casual INT, registered INT, `count` INT, "
+                "loaded_at TIMESTAMP_NTZ")
 FEED_DDL = ("file_name STRING, line_no INT, station_id BIGINT, "
             "landed_at TIMESTAMP_NTZ, line STRING")
 
