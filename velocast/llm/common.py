@@ -15,7 +15,7 @@ from velocast.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Characters of text that numpy steps work on at a time, to bound a task's memory.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 300_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,7 @@ PLACES = 128
 BAND = 4
 #: A pair whose signatures agree less than this is five standard deviations from a link.
 MIN_AGREEMENT = 0.55
-#: Most links are found in so many rounds, in which members meet the centres of their buckets only.
-ROUNDS = 4
-#: After that, buckets of up to so many members are compared pair by pair, larger ones by their members' rarer shingles.
+#: Once members have met the centres of their buckets, buckets of up to so many members are compared pair by pair, larger ones by their members' rarer shingles.
 SMALL_BUCKET = 8
 #: Shingles are counted by so many leading bits of their hashes, to tell rare ones from frequent ones.
 CELL_BITS = 20
@@ -132,19 +130,22 @@ def _agreeing(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b, ta, tb) of texts that share enough of their shingles."""
+def _confirmed(pairs: DataFrame, least: int = MIN_PERCENT) -> DataFrame:
+    """a, b and likeness (the share of shingles in common) of ``pairs`` (a, b, ta, tb) of texts that are alike enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for i in range(0, batch.num_rows, 100):
-                part = batch.slice(i, 100)
+            likeness, keep = [], []
+            for i in range(0, batch.num_rows, 50):
+                part = batch.slice(i, 50)
                 for x, y in zip(shingle_sets(part.column("ta").to_pylist()), shingle_sets(part.column("tb").to_pylist())):
                     shared = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared) > 0)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                    both = len(x) + len(y) - shared
+                    likeness.append(shared / max(1, both))
+                    keep.append(both > 0 and 100 * shared >= least * both)
+            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness, pa.float64())], ["a", "b", "likeness"])
+            yield out.filter(pa.array(keep, pa.bool_()))
 
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.mapInArrow(run, "a long, b long, likeness double")
 
 
 def _forest(links: DataFrame) -> DataFrame:
@@ -167,22 +168,32 @@ def _forest(links: DataFrame) -> DataFrame:
     return links.mapInArrow(run, "a long, b long")
 
 
-def _with_centres(members: DataFrame, rank: int) -> DataFrame:
-    """Pairs of each bucket's members with its centre, if they aren't in one group already.
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Pairs of each bucket's members (key, id, weight, n) with its centre.
 
-    ``members`` has key, id, weight, n and comp. In the first round the centre is the member with the fullest
-    buckets, which stands in the middle of its copies; later ones are random, so the others get their turn.
+    The centre is the member with the fullest buckets, which stands in the middle of its copies.
     """
-    order = F.col("weight") if rank == 0 else F.xxhash64("id", F.lit(rank))
-    row = F.struct(order.alias("o"), "id", "comp", "n")
-    centres = members.groupBy("key").agg(F.max(row).alias("x"), F.min(row).alias("y"))
-    centres = centres.select("key", F.explode(F.array("x", "y") if rank else F.array("x")).alias("c"))
+    centres = members.groupBy("key").agg(F.max(F.struct("weight", "id", "n")).alias("c"))
     pairs = members.join(centres, "key").filter(
-        (F.col("comp") != F.col("c.comp"))
-        & (100 * F.least("n", "c.n") >= MIN_PERCENT * F.greatest("n", "c.n")))
+        (F.col("id") != F.col("c.id")) & (100 * F.least("n", "c.n") >= MIN_PERCENT * F.greatest("n", "c.n")))
     return pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
 
 
+def _pivots(links: DataFrame) -> DataFrame:
+    """The text with most links that each linked one is linked to itself, as (id, pivot, away).
+
+    ``away`` is the share of shingles that are not in common, which is a distance: it obeys the triangle inequality.
+    """
+    both = links.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "likeness").unionByName(
+        links.select(F.col("b").alias("id"), F.col("a").alias("pivot"), "likeness"))
+    degree = both.groupBy("id").agg(F.count("*").alias("links"))
+    best = both.join(degree.withColumnRenamed("id", "pivot"), "pivot").groupBy("id").agg(
+        F.max(F.struct("links", "likeness", "pivot")).alias("p"))
+    own = (F.col("links") > F.col("p.links")) | ((F.col("links") == F.col("p.links")) & (F.col("id") > F.col("p.pivot")))
+    return best.join(degree, "id").select("id", F.when(own, F.col("id")).otherwise(F.col("p.pivot")).alias("pivot"),
+                                          F.when(own, 0.0).otherwise(1 - F.col("p.likeness")).alias("away"))
+
+
 def _with_each_other(members: DataFrame) -> DataFrame:
     """Pairs of a bucket's members (key, id, n, comp) that aren't in one group already."""
     one, two = (members.select("key", *(F.col(c).alias(c + k) for c in ("id", "n", "comp"))) for k in "12")
@@ -240,81 +251,83 @@ def _rarer_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("id", "comp", "text").mapInArrow(run, "shingle long, id long, comp long, n long, reach long")
 
 
-def _with_rare_shingles(texts: DataFrame) -> DataFrame:
-    """Pairs of ``texts`` (id, comp, text) that can be links by their rarer shingles and aren't in one group already.
+def _with_rare_shingles(some: DataFrame, texts: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Pairs of ``some`` (id, comp) of the ``texts`` (id, text) that can be links by their rarer shingles and aren't in one group already.
 
-    Groups that share a shingle are paired first and their members after that, so a large group's
-    members never meet each other.
+    Texts around the same pivot are paired as one first. Their members meet only if the pivots are as near to
+    each other as a link between members allows, so large groups that share a passage never do.
     """
-    rare = materialize(_rarer_shingles(texts), "rarer-shingles")
+    rare = materialize(_rarer_shingles(texts.join(some, "id")), "rarer-shingles")
     # The smaller text of a link reaches its own size at least.
     mixed = rare.groupBy("shingle").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.max(F.col("reach") - F.col("n")).alias("spare"))
-    rare = materialize(rare.join(mixed.filter("low <> high and spare >= 0").select("shingle"), "shingle"), "shared-shingles")
-    small = rare.filter("reach >= n").select("shingle", F.col("comp").alias("comp1"), F.col("id").alias("id1"), F.col("n").alias("n1"), F.col("reach").alias("reach1"))
-    large = rare.select("shingle", F.col("comp").alias("comp2"), F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("reach").alias("reach2"))
-    groups = small.groupBy("shingle", "comp1").agg(F.min("n1").alias("least"), F.max("reach1").alias("most")).join(
-        large.groupBy("shingle", "comp2").agg(F.min("n2").alias("low"), F.max("n2").alias("high")), "shingle").filter(
-        "comp1 <> comp2 and low <= most and high >= least").select("shingle", "comp1", "comp2")
-    pairs = groups.join(small, ["shingle", "comp1"]).join(large, ["shingle", "comp2"]).filter(
-        "n1 <= n2 and n2 <= reach1 and n1 <= reach2")
-    return pairs.select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b"))
-
-
-def group_near_duplicates(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    rare = rare.join(mixed.filter("low <> high and spare >= 0").select("shingle"), "shingle").join(pivots, "id", "left").select(
+        "shingle", "id", "comp", "n", "reach", F.coalesce("pivot", "id").alias("pivot"), F.coalesce("away", F.lit(0.0)).alias("away"))
+    rare = materialize(rare, "shared-shingles")
+    groups = rare.groupBy("shingle", "pivot").agg(
+        F.min("comp").alias("comp"), F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("reach"), F.max("away").alias("away"))
+    one, two = (groups.select("shingle", *(F.col(c).alias(c + k) for c in groups.columns if c != "shingle")) for k in "12")
+    near = one.join(two, "shingle").filter(
+        "pivot1 < pivot2 and comp1 <> comp2 and low1 <= reach2 and low2 <= reach1"
+        f" and 100 * high1 >= {MIN_PERCENT} * low2 and 100 * high2 >= {MIN_PERCENT} * low1")
+    near = materialize(near.groupBy("pivot1", "pivot2").agg(F.max(F.col("away1") + F.col("away2")).alias("spread")), "pivot-pairs")
+    apart = _confirmed(near.filter("spread > 0").select(F.col("pivot1").alias("a"), F.col("pivot2").alias("b")).join(
+        texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b"), 0)
+    allowed = near.join(apart, (F.col("pivot1") == F.col("a")) & (F.col("pivot2") == F.col("b")), "left").select(
+        "pivot1", "pivot2", "spread", (F.coalesce(1 - F.col("likeness"), F.lit(0.0)) - (1 - MIN_PERCENT / 100) - 1e-9).alias("least"))
+    allowed = materialize(allowed.filter("spread >= least"), "near-pivots")
+    one, two = (rare.select("shingle", *(F.col(c).alias(c + k) for c in ("id", "pivot", "n", "reach", "away"))) for k in "12")
+    pairs = allowed.join(one, "pivot1").join(two, ["shingle", "pivot2"]).filter(
+        "n1 <= reach2 and n2 <= reach1 and away1 + away2 >= least")
+    return pairs.select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b")).distinct()
+
+
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose texts share 75% of their runs of five words or more.
 
     Returns doc_id, n_shingles, component_id (the least doc_id that links lead to) and kept (doc_id is
-    component_id) for each row with a doc_id. Null texts and texts without words link to nothing. Equal
-    sets are one candidate, whatever their number. A bucket's members are compared with its centres first, and
-    then only with members that this left in other groups, so work doesn't grow with the square of a group.
+    component_id) for each row with a doc_id. Null texts and texts without words link to nothing; of a repeated
+    doc_id with different texts, the first set found stands for the id. Equal sets are one candidate, whatever
+    their number. A bucket's members are compared with its centre first, and then only with members that this
+    left in other groups, so work doesn't grow with the square of a group.
     """
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
     sketches = materialize(sketch(docs), "sketches")
     sets = sketches.filter("set_id is not null")
-    first = sets.groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    first = materialize(sets.groupBy("set_id").agg(F.min("doc_id").alias("id")), "different-sets")
     one = sets.join(first.withColumnRenamed("set_id", "s"), (F.col("set_id") == F.col("s")) & (F.col("doc_id") == F.col("id")))
     keyed = one.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
     full = keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     members = materialize(keyed.join(full, "key").distinct(), "buckets")
     weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
-    texts = materialize(docs.join(weight, docs["doc_id"] == weight["id"]).groupBy("id").agg(
-        F.max("weight").alias("weight"), F.max("text").alias("text")), "candidate-texts")
-    marks = sets.select(F.col("doc_id").alias("id"), "signature").join(texts.select("id"), "id")
-    text = texts.select("id", "text")
+    marks = materialize(sets.select(F.col("doc_id").alias("id"), "signature").join(weight, "id").dropDuplicates(["id"]), "candidates")
+    members = members.join(marks.select("id", "weight"), "id")
+    texts = materialize(docs.join(marks.select("id"), F.col("doc_id") == F.col("id")).groupBy("id").agg(
+        F.max("text").alias("text")), "candidate-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        near = _agreeing(pairs.join(marks.toDF("a", "sa"), "a").join(marks.toDF("b", "sb"), "b"))
-        return materialize(_forest(_confirmed(near.join(text.toDF("a", "ta"), "a").join(text.toDF("b", "tb"), "b"))), "links")
-
-    members = members.join(texts.select("id", "weight"), "id").select("key", "id", "n", "weight", "members")
-
-    def grouped() -> DataFrame:
-        return members.join(comps, F.col("id") == F.col("node"), "left").select(
-            "key", "id", "n", "weight", "members", F.coalesce("component", "id").alias("comp"))
-
-    comps, links, tried = None, None, None
-    for rank in range(rounds):
-        pairs = _with_centres(members.withColumn("comp", F.col("id")) if comps is None else grouped(), rank)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = linked(pairs)
-        if rank and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        comps = connected_components(links)
-    now = grouped()
+        sign = marks.select("id", "signature")
+        near = _agreeing(pairs.join(sign.toDF("a", "sa"), "a").join(sign.toDF("b", "sb"), "b"))
+        return materialize(_confirmed(near.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")), "links")
+
+    tried = materialize(_with_centres(members), "pairs")
+    links = linked(tried)
+    comps = materialize(connected_components(_forest(links.select("a", "b"))), "groups")
+    now = members.join(comps, F.col("id") == F.col("node"), "left").select(
+        "key", "id", "n", "members", F.coalesce("component", "id").alias("comp"))
     mixed = now.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low <> high").select("key")
     now = materialize(now.join(mixed, "key"), "mixed-buckets")
     pairs = _with_each_other(now.filter(F.col("members") <= SMALL_BUCKET))
     large = now.filter(F.col("members") > SMALL_BUCKET).select("id", "comp").distinct()
     if not large.isEmpty():
-        pairs = pairs.unionByName(_with_rare_shingles(text.join(large, "id")))
-    links = links.unionByName(linked(materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")))
-    comps = connected_components(links)
-    groups = first.join(comps, F.col("id") == F.col("node"), "left").select(
-        F.col("set_id").alias("s"), F.coalesce("component", "id").alias("component_id"))
+        pairs = pairs.unionByName(_with_rare_shingles(large, texts, _pivots(links)))
+    more = linked(materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs"))
+    group = comps.select("node", "component")
+    for end in "ab":  # links between groups join whole groups
+        more = more.join(group.toDF(end, "g"), end, "left").withColumn(end, F.coalesce("g", end)).drop("g")
+    joined = connected_components(more.select("a", "b")).toDF("component", "whole")
+    every = comps.join(joined, "component", "full").select(F.coalesce("node", "component").alias("node"), F.coalesce("whole", "component").alias("whole"))
+    groups = first.select("set_id", "id").join(every, F.col("id") == F.col("node"), "left").select(
+        F.col("set_id").alias("s"), F.coalesce("whole", "id").alias("component_id"))
     out = sketches.select("doc_id", "n_shingles", "set_id").join(groups, F.col("set_id") == F.col("s"), "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
