@@ -17,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Characters of text that numpy steps work on at a time, to bound a task's memory.
 CHUNK_CHARS = 300_000
 
+#: Rows of 64 bits in the filter before a join: about 20 MB in memory when all are in use.
+FILTER_WORDS = 1 << 19
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source and n_chars."""
@@ -40,6 +43,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_matches(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose whole number ``column`` occurs in the one column of ``keys``, and a few others.
+
+    Put before a join with ``keys``, it keeps most rows without a match out of the shuffle. The keys' hashes are
+    marked in a table of ``FILTER_WORDS`` rows at most, whatever the number of keys, so it can be broadcast. With far
+    more keys than bits, most rows pass.
+    """
+    def place(value: Column) -> tuple[Column, Column]:
+        h = F.xxhash64(value.cast("long"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int"))
+        return h.bitwiseAND(F.lit(FILTER_WORDS - 1)), bit
+
+    word, bit = place(F.col(keys.columns[0]))
+    marked = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    word, bit = place(rows[column])
+    return rows.join(F.broadcast(marked), (word == marked["filter_word"]) & (bit.bitwiseAND(marked["filter_bits"]) != 0), "left_semi")
+
+
 def text_chunks(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold about ``limit`` characters together, one row at least."""
     start, held = 0, 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.common import documents, hashed_words, materialize, mix, text_chunks
+from velocast.llm.common import documents, hashed_words, likely_matches, materialize, mix, text_chunks
 from velocast.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -300,11 +300,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     one = sets.join(first.withColumnRenamed("set_id", "s"), (F.col("set_id") == F.col("s")) & (F.col("doc_id") == F.col("id")))
     keyed = one.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
     full = keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    members = materialize(keyed.join(full, "key").distinct(), "buckets")
+    members = materialize(likely_matches(keyed, "key", full.select("key")).join(full, "key").distinct(), "buckets")
     weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
-    marks = materialize(sets.select(F.col("doc_id").alias("id"), "signature").join(weight, "id").dropDuplicates(["id"]), "candidates")
+    marks = likely_matches(sets.select(F.col("doc_id").alias("id"), "signature"), "id", members.select("id"))
+    marks = materialize(marks.join(weight, "id").dropDuplicates(["id"]), "candidates")
     members = members.join(marks.select("id", "weight"), "id")
-    texts = materialize(docs.join(marks.select("id"), F.col("doc_id") == F.col("id")).groupBy("id").agg(
+    texts = likely_matches(docs, "doc_id", marks.select("id"))
+    texts = materialize(texts.join(marks.select("id"), F.col("doc_id") == F.col("id")).groupBy("id").agg(
         F.max("text").alias("text")), "candidate-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
