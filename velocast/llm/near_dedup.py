@@ -269,18 +269,20 @@ def _with_rare_shingles(some: DataFrame, texts: DataFrame, pivots: DataFrame) ->
     near = one.join(two, "shingle").filter(
         "pivot1 < pivot2 and comp1 <> comp2 and low1 <= reach2 and low2 <= reach1"
         f" and 100 * high1 >= {MIN_PERCENT} * low2 and 100 * high2 >= {MIN_PERCENT} * low1")
-    meeting = materialize(near.select("shingle", "pivot1", "pivot2", "away1", "away2"), "meeting-groups")
-    near = materialize(meeting.groupBy("pivot1", "pivot2").agg(F.max(F.col("away1") + F.col("away2")).alias("spread")), "pivot-pairs")
+    meeting = materialize(near.select("shingle", "pivot1", "pivot2", "away1", F.col("away2").alias("most_away2"), F.col("low2").alias("least_n2"),
+                                      F.col("reach2").alias("most_reach2")), "meeting-groups")
+    near = materialize(meeting.groupBy("pivot1", "pivot2").agg(F.max(F.col("away1") + F.col("most_away2")).alias("spread")), "pivot-pairs")
     apart = _confirmed(near.filter("spread > 0").select(F.col("pivot1").alias("a"), F.col("pivot2").alias("b")).join(
         texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b"), 0)
     allowed = near.join(apart, (F.col("pivot1") == F.col("a")) & (F.col("pivot2") == F.col("b")), "left").select(
         "pivot1", "pivot2", "spread", (F.coalesce(1 - F.col("likeness"), F.lit(0.0)) - (1 - MIN_PERCENT / 100) - 1e-9).alias("least"))
     allowed = materialize(allowed.filter("spread >= least"), "near-pivots")
-    meeting = meeting.drop("away1", "away2")
     one, two = (rare.select("shingle", *(F.col(c).alias(c + k) for c in ("id", "pivot", "n", "reach", "away"))) for k in "12")
-    # Only members that have the shingle at which their groups meet.
-    pairs = meeting.join(allowed, ["pivot1", "pivot2"]).join(one, ["shingle", "pivot1"]).join(two, ["shingle", "pivot2"]).filter(
-        "n1 <= reach2 and n2 <= reach1 and away1 + away2 >= least")
+    # Only members that have the shingle at which their groups meet. Those of the first group that are too near to
+    # its pivot, too small or too large for all members of the second go before they meet any.
+    able = meeting.drop("away1").join(allowed, ["pivot1", "pivot2"]).join(one, ["shingle", "pivot1"]).filter(
+        "n1 <= most_reach2 and least_n2 <= reach1 and away1 + most_away2 >= least")
+    pairs = able.join(two, ["shingle", "pivot2"]).filter("n1 <= reach2 and n2 <= reach1 and away1 + away2 >= least")
     return pairs.select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b")).distinct()
 
 
