@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from urllib.parse import urldefrag, urljoin
 
 from pyspark.sql import functions as F
 
 from velocast.llm.language import fit_languages, identify_languages
 from velocast.llm.quality_model import fit_quality, score_quality
 from velocast.llm.quality_rules import clean_documents
-from velocast.llm.url_filters import Rule, judge_urls, page_links
+from velocast.llm.url_filters import Rule, judge_urls, page_links, resolve_link
 
 DOCS = "doc_id long, text string, lang string, n_words string"
 PROSE = "The boats came back before noon, and the crew sold the catch on the quay. "
@@ -32,6 +33,8 @@ def test_line_cleaning_counts_and_verdicts(spark):
     rng = random.Random(1)
     texts = [None, "", " \n\t ", "one", "a b", "a b c a b c", "x x x x x", "ü\x0bé# \r\nü\x0bé# \n\n", PROSE * 9,
              "Home | News | Contact | About\n" * 30, "BUY!! NOW!! " * 60, "All rights reserved.\n" + " ".join(f"w{i}," for i in range(99))]
+    # Windows whose hashes agree in their upper 40 bits, and a text of two million characters.
+    texts += ["w126615 x y . w355401 x y", " ".join(f"v{i % 250_000}" for i in range(300_000))]
     texts += [" ".join(rng.choice("a b c d | $$".split()) for _ in range(rng.randrange(90))) for _ in range(60)]
     df = spark.createDataFrame([(i, t, None, "other") for i, t in enumerate(texts)], DOCS)
     rows = {r.doc_id: r for r in clean_documents(df).collect()}
@@ -96,3 +99,21 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("sub.bad.example", "/", "bad.example/", "block"),
         7: ("good.example", "/x/1", "good.example/x/", "block"), 8: ("notbad.example", "/", None, "block")}
     assert judge_urls(df.limit(0), links.limit(0), rules).count() == 0
+
+
+def test_links_resolve_like_in_a_browser(spark):
+    bases = ["https://h.example", "https://h.example/", "https://h.example/a/b/c.html?x=1#top", "https://h.example/a/b/"]
+    targets = ["next.html", "./n", "../n", "../../../n?q=../1", "/r/../s", "//other.example/p", "https://o.example/p", "?page=2", "#part", "d/e#f"]
+    df = spark.createDataFrame([(b, t) for b in bases for t in targets], "base string, target string")
+    for r in df.withColumn("got", resolve_link(F.col("base"), F.col("target"))).collect():
+        want = urldefrag(urljoin(r.base, r.target))[0]
+        assert urldefrag(r.got)[0].split("://")[1].rstrip("/") == want.split("://")[1].rstrip("/"), r
+    odd = spark.createDataFrame([(None, "n"), ("no address", "n")], "base string, target string")
+    assert odd.filter(resolve_link(F.col("base"), F.col("target")).isNotNull()).count() == 0
+
+
+def test_a_block_reaches_an_alias_with_a_relative_link(spark):
+    pages = [(1, "https://a.example/x/1", '<link rel="canonical" href="2">'), (2, "https://a.example/x/2", None), (3, "https://a.example/2", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = judge_urls(df, page_links(df), (Rule("block", "a.example", "/x/2"),)).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "allow"}

@@ -24,10 +24,6 @@ BOILERPLATE = (r"(?i)all rights reserved|terms of (use|service)|privacy policy|c
 #: Longest line that can be a notice; a longer one only mentions its subject.
 MAX_NOTICE_WORDS = 30
 
-#: A window's position takes the low bits of its hash: texts of up to 16 million words.
-POSITION_BITS = 24
-MAX_WORDS = 1 << POSITION_BITS
-
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Most marks or separators on a line, for each word on it.
@@ -58,27 +54,27 @@ def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _from(items: Column, start: int) -> Column:
+    """``items`` from position ``start`` (from 1) on."""
+    return F.slice(items, F.lit(start), F.size(items))
+
+
 def _neighbours(items: Column, use) -> Column:
-    """``use`` of each item and the next one; its value for the last item is dropped."""
-    return F.zip_with(F.slice(items, F.lit(1), F.greatest(F.size(items) - 1, F.lit(0))),
-                      F.slice(items, 2, MAX_WORDS), use)
+    """``use`` of each item and the next one; the last item has none."""
+    return F.zip_with(F.slice(items, F.lit(1), F.greatest(F.size(items) - 1, F.lit(0))), _from(items, 2), use)
 
 
 def repeated_window_words(terms: Column) -> Column:
     """Words of ``terms`` in a run of three words that occurs twice or more in it.
 
-    Each window is a hash whose low bits are replaced by its position, so that sorting
-    brings equal windows together. The words that repeated windows cover are three for
-    each, less what a window shares with the next one.
+    Windows are sorted by their 64-bit hash, each with its position, which brings equal ones
+    together. The words that repeated windows cover are three for each, less what a window
+    shares with the next one.
     """
     def twins(windows: Column) -> Column:
-        placed = F.sort_array(F.transform(
-            windows, lambda h, i: h.bitwiseAND(F.lit(~(MAX_WORDS - 1))).bitwiseOR(i)))
-        same = _with(placed, lambda p: _neighbours(p, lambda a, b: F.when(
-            F.shiftrightunsigned(a.bitwiseXOR(b), POSITION_BITS) == 0, F.array(a, b))))
-        at = F.transform(F.flatten(F.filter(same, lambda x: x.isNotNull())),
-                         lambda x: x.bitwiseAND(F.lit(MAX_WORDS - 1)))
-        return F.sort_array(F.array_distinct(at))
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+        same = _with(placed, lambda p: _neighbours(p, lambda a, b: F.when(a["h"] == b["h"], F.array(a["at"], b["at"]))))
+        return F.sort_array(F.array_distinct(F.flatten(F.filter(same, lambda x: x.isNotNull()))))
 
     def covered(at: Column) -> Column:
         shared = _neighbours(at, lambda a, b: F.greatest(3 - (b - a), F.lit(0)))
@@ -87,7 +83,7 @@ def repeated_window_words(terms: Column) -> Column:
     pairs = _with(F.transform(terms, lambda w: F.xxhash64(w)),
                   lambda h: F.struct(h.alias("h"), _neighbours(h, lambda a, b: F.xxhash64(a, b)).alias("ab")))
     windows = _with(pairs, lambda p: F.zip_with(
-        F.slice(p["ab"], F.lit(1), F.greatest(F.size(p["h"]) - 2, F.lit(0))), F.slice(p["h"], 3, MAX_WORDS),
+        F.slice(p["ab"], F.lit(1), F.greatest(F.size(p["h"]) - 2, F.lit(0))), _from(p["h"], 3),
         lambda ab, c: F.xxhash64(ab, c)))
     return _with(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _with(twins(h), covered))
                  .otherwise(F.lit(0).cast("bigint")))

@@ -83,19 +83,46 @@ def match_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return fits
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` (with a leading slash) after its ``.`` and ``..`` steps are taken."""
+    def step(done: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+                .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+
+    parts = F.split(F.substr(path, F.lit(2)), "/")
+    whole = F.concat(F.lit("/"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), whole).otherwise(path)
+
+
+def resolve_link(base: Column, target: Column) -> Column:
+    """The whole address of a link ``target`` on the page ``base``.
+
+    A target with a scheme stays as it is. Else it starts from the host (``/...``), from the page itself
+    (``?...`` or ``#...``) or from the page's folder. Null where ``base`` has no host to start from.
+    """
+    page = F.when(url_host(base) != "", F.concat(F.lit("http://"), url_host(base)))
+    name = F.regexp_extract(target, "^[^?#]*", 0)
+    rest = F.substr(target, F.length(name) + 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(url_path(base), "^.*/", 0), F.lit("")), F.lit("/"))
+    query = F.regexp_extract(_after_scheme(base), r"^[^?#]*(\?[^#]*)", 1)
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("/"), F.concat(page, _without_dots(name), rest))
+            .when(target.startswith("#"), F.concat(page, url_path(base), query))
+            .when(name == "", F.concat(page, url_path(base), rest))
+            .otherwise(F.concat(page, _without_dots(F.concat(folder, name)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and refresh redirects of ``pages`` (url, html) as (source, target).
 
-    A target that starts with ``/`` is on the page's own host; one without a scheme or
-    leading slash is ignored.
+    Targets are made whole by ``resolve_link``; those that can't be are left out.
     """
     html = F.coalesce("html", F.lit(""))
     targets = F.array(*(F.regexp_extract(html, p, 1) for p in (CANONICAL_LINK, REFRESH)))
     found = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).filter("target <> ''")
-    absolute = F.when(F.col("target").rlike("^//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("source")), "target")
-    ).otherwise(F.col("target"))
-    return found.select("source", absolute.alias("target"))
+    target = F.replace("target", F.lit("&amp;"), F.lit("&"))
+    return found.select("source", resolve_link(F.col("source"), target).alias("target")).filter("target is not null")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
