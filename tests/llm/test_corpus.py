@@ -39,6 +39,17 @@ def test_mix_reaches_targets(spark):
     assert mix_documents(df.limit(0)).count() == 0
 
 
+def test_heavier_documents_are_likelier_in_the_mix(spark):
+    rows = [(i, "w w w", "a" if i < 6000 else "b", 1.0 + i % 3) for i in range(8000)] + [(9000, "w", "a", None), (9001, "w", "a", 0.0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, value double")
+    out = {r.doc_id: r for r in mix_documents(df, (1.0, 3.0), document_weight=F.col("value")).collect()}
+    taken = [sum(out[i].copies for i in range(k, 6000, 3)) for k in range(3)]
+    assert sum(taken) == pytest.approx(2000, abs=1) and [t / 2000 for t in taken] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.04)
+    # 3 copies each is the most that a document gives, whatever its weight.
+    assert {out[i].copies for i in range(6000, 8000)} == {3}
+    assert out[9000].copies == out[9001].copies == 0
+
+
 def small_model() -> bytes:
     """A unigram vocabulary written down by hand, with byte pieces."""
     spec = sentencepiece_model_pb2.ModelProto()
