@@ -17,8 +17,6 @@ from velocast.llm.common import documents, materialize, words
 BITS = 64
 #: Two bits are counted in one number, each in 32 bits: enough for 4 billion terms a text.
 _PAIR = (1 << 32) + 1
-#: The fingerprint is cut into so many blocks to search it.
-BLOCKS = 5
 RADIUS = 3
 
 
@@ -53,13 +51,27 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / float(BITS)
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def block_count(n_prints: int, radius: int = RADIUS) -> int:
+    """Into how many blocks to cut fingerprints to search ``n_prints`` of them.
+
+    More blocks make longer keys and more tables. The fewest are taken, two more than ``radius`` at least, whose
+    keys have as many values as there are fingerprints: then a query meets about one other by chance in a table.
+    """
+    blocks = radius + 2
+    while blocks < BITS and 1 << (BITS * (blocks - radius) // blocks) < n_prints:
+        blocks += 1
+    return blocks
+
+
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, blocks: int | None = None) -> DataFrame:
     """All fingerprints of ``prints`` within ``radius`` bits of each one of ``queries``.
 
     Both have a column fingerprint; returns query, found and distance, each pair once. Bits that
     differ fall into ``radius`` blocks at most, so the other blocks agree in one of the tables
-    made for each choice of blocks; the blocks left over are the table's join key.
+    made for each choice of blocks; the blocks left over are the table's join key. Without
+    ``blocks``, the number of ``prints`` decides (see ``block_count``); the result is the same.
     """
+    blocks = blocks or block_count(prints.count(), radius)
     width = -(-BITS // blocks)
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
