@@ -255,18 +255,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cuts = materialize(cut(docs), "pieces")
     anchors = cuts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("p"), F.max("piece").alias("q"),
                                          F.sum(F.col("count") + PASSAGE - 1).alias("bytes"))
-    # Written out first: Spark can only split a frequent anchor's pieces in a join that no aggregate feeds directly.
+    # Written out first, like the tables below: Spark can only split a frequent key in a join that no aggregate feeds directly.
     again = materialize(anchors.filter("n > 1").select("anchor", (F.col("p") == F.col("q")).alias("equal"), "bytes"), "anchors")
     frequent = again.filter((F.col("bytes") > SHARD_BYTES) & ~F.col("equal")).select("anchor")
     shared = materialize(cuts.join(again.drop("bytes"), "anchor"), "shared")
-    different = shared.filter("not equal").groupBy("anchor", "piece").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count", "at")).alias("first"))
+    different = materialize(shared.filter("not equal").groupBy("anchor", "piece").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count", "at")).alias("first")), "pieces-apart")
     open_ = _comparable(_fetch(docs, different.select("anchor", "piece", "copies", "first.*")))
     if frequent.isEmpty():
         found = _shards(open_)
     else:
         found = _shards(open_.join(frequent, "anchor", "left_anti")).unionByName(
             _one_by_one(open_.join(frequent, "anchor", "left_semi")))
+    found = materialize(found, "found")
     copied = different.filter("copies > 1").select("anchor", "piece")
     end = F.col("start") + PASSAGE - 1
     whole = shared.filter("equal").select("doc_id", "start", "count").unionByName(
