@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velocast.operators.models import training_rows
-from velocast.plans import scoring, tracking, training
+from velocast.plans import diagnostics, scoring, tracking, training
 from velocast.schemas import FORECAST_COLUMNS, READING_COLUMNS
 from velocast.session import scratch_path
 from velocast.sources import tables
@@ -192,3 +192,22 @@ def test_no_private_database_on_a_cluster():
     session = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://head:7077"))
     with pytest.raises(RuntimeError, match="name a database"):
         local_database(session, "T")
+
+
+@pytest.mark.parametrize("query", [diagnostics.station_forecast_accuracy])
+def test_reports_are_prepared_once_for_all_fits(spark, monkeypatch, query):
+    # Hours made up for the test: demand follows the hour of day.
+    hours = spark.range(2000).selectExpr(
+        "id % 4 + 1 AS station_id", "1L AS system_id", "date_format(timestamp'2012-06-01' + make_interval(0, 0, 0, 0, int(id div 4)), 'yyyy-MM-dd HH:mm:ss') AS datetime",
+        "2 AS season", "0 AS holiday", "1 AS workingday", "1 AS weather", "20D AS temp", "21D AS atemp", "50D AS humidity",
+        "5D AS windspeed", "0 AS casual", "int(id div 4 % 24) AS registered", "int(id div 4 % 24) AS `count`",
+        "timestamp_ntz'2013-01-01' AS loaded_at")
+    folder = scratch_path(spark, "hours")
+    hours.write.parquet(f"{folder}/rental_hours.parquet")
+    hours.where("id < 40").select(*FORECAST_COLUMNS).write.parquet(f"{folder}/forecast_hours.parquet")
+    hours.where("id < 40").select("station_id", "datetime", "casual", "registered", "count", "loaded_at").write.parquet(
+        f"{folder}/observed_hours.parquet")
+    taken, rentals = [], tables.rentals
+    monkeypatch.setattr(tables, "rentals", lambda *a: taken.append(a) or rentals(*a))
+    assert query(spark, folder).count() == (4 if query is diagnostics.station_forecast_accuracy else 1)
+    assert len(taken) == 1  # the demand model, which there is none of yet, is fitted on the same rows
