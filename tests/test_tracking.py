@@ -194,7 +194,8 @@ def test_no_private_database_on_a_cluster():
         local_database(session, "T")
 
 
-@pytest.mark.parametrize("query", [diagnostics.station_forecast_accuracy, tracking.refresh_demand_model])
+@pytest.mark.parametrize("query", [diagnostics.station_forecast_accuracy, tracking.refresh_demand_model,
+                                   tracking.train_station_history_model])
 def test_reports_are_prepared_once_for_all_fits(spark, monkeypatch, query):
     # Hours made up for the test: demand follows the hour of day.
     hours = spark.range(2000).selectExpr(
