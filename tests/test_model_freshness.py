@@ -54,7 +54,8 @@ def test_queries_run_on_empty_tables(spark, tiny):
                   curation.merge_rental_corrections, curation.late_report_audit, reports.system_demand_summary,
                   reports.hourly_demand_profile, reports.monthly_demand_trend, reports.station_coverage,
                   feed.feed_file_audit, streams.feed_reject_counts, streams.stream_parse_records,
-                  streams.stream_dedupe_observations, streams.stream_lines_per_landing_hour):
+                  streams.stream_dedupe_observations, streams.stream_lines_per_landing_hour,
+                  streams.stream_micro_batch_append):
         full, empty = query(spark, tiny), query(spark, folder)
         assert empty.dtypes == full.dtypes, query.__name__
         numbers = [v for r in empty.collect() for v in r if isinstance(v, (int, float))]
