@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import random
 from datetime import datetime, timedelta
 
@@ -73,6 +74,13 @@ def test_ids_equal_the_library_and_decode_exactly():
     assert len(list(model.search("abc" * 400))) > 5  # given out on the way, not at the end
 
 
+def test_remembered_words_cost_the_garbage_collector_nothing():
+    model = PieceModel(small_model())
+    model.encode("ab abc cab aab")
+    gc.collect()
+    assert len(model._seen) == 4 and not any(gc.is_tracked(ids) for ids in model._seen.values())
+
+
 def test_encode_rows(spark):
     texts = [None, "", " ", "  two  blanks ", "a▁b ▁", "漢字 \U0001f600\n\t", "<s> <0x0A>", "x" * 5000, "x" * 5000]
     df = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, ids string")

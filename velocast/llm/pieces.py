@@ -54,14 +54,20 @@ class PieceModel:
             elif p.type in (p.NORMAL, p.USER_DEFINED):
                 self.pieces[p.piece] = (-math.log(2.7 - p.score) if ranks else p.score) or -1e-9, i
                 self.texts[i] = p.piece.replace(SPACE, " ").encode()
-        # Scores of all pieces, and None for what only begins a piece.
-        self._table: dict[str, float | None] = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
-        self._table.update({p: score for p, (score, _) in self.pieces.items()})
+        # The pieces as a tree: a character leads to the score of the piece that ends there (None: it
+        # only begins a piece) and to the characters that may follow.
+        self._tree: dict[str, list] = {}
+        for p, (score, _) in self.pieces.items():
+            following = self._tree
+            for c in p:
+                node = following.setdefault(c, [None, {}])
+                following = node[1]
+            node[0] = score
         self.longest = max(map(len, self.pieces), default=1)
         self.unknown_score = min((s for s, _ in self.pieces.values()), default=0.0) - 10
         # Where no piece has a blank after another character, a blank starts a new search.
         self.splits = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
-        self._seen: dict[str, list[int]] = {}
+        self._seen: dict[str, tuple[int, ...]] = {}  # tuples of numbers cost the garbage collector nothing
 
     def _spell(self, character: str) -> list[int]:
         data = character.encode("utf-8", "surrogatepass")
@@ -72,24 +78,26 @@ class PieceModel:
 
         Each list is given out as soon as all paths still open agree on it.
         """
-        find, longest, end = self._table.get, self.longest, len(characters)
+        tree, pieces, longest, end = self._tree, self.pieces, self.longest, len(characters)
         window = min(end, 10 * longest)
         # Of boundaries from ``base`` on: the best score so far, and where its last piece starts.
         base, best, back = 0, [0.0] + [-math.inf] * window, [0] * (window + 1)
         for i in range(end):
             at = i - base
             score = best[at]
-            if find(characters[i]) is None:  # no piece of its own, so it can always be spelled
+            if characters[i] not in pieces:  # it can always be spelled
                 if score + self.unknown_score > best[at + 1]:
                     best[at + 1], back[at + 1] = score + self.unknown_score, i
-            for j in range(i + 1, min(i + longest, end) + 1):
-                found = find(characters[i:j], 0)
-                if found:
-                    if score + found > best[j - base]:
-                        best[j - base] = score + found
-                        back[j - base] = i
-                elif found == 0:
+            to, following = at, tree
+            for c in characters[i:i + longest]:
+                node = following.get(c)
+                if node is None:
                     break  # no piece starts like this
+                found, following = node
+                to += 1
+                if found and score + found > best[to]:
+                    best[to] = score + found
+                    back[to] = i
             if at > 8 * longest:
                 open_ = set(range(i - longest + 2, i + 2))
                 while len(open_) > 1:  # step the furthest path back until all meet
@@ -108,18 +116,22 @@ class PieceModel:
         yield self._path(characters, base, end, back)
 
     def _path(self, characters: str, base: int, end: int, back: list[int]) -> list[int]:
-        parts = []
+        ids = []  # from the last to the first
         while end > base:
             start = back[end - base]
             found = self.pieces.get(characters[start:end])
-            parts.append([found[1]] if found else self._spell(characters[start:end]))
+            if found:
+                ids.append(found[1])
+            else:
+                ids += reversed(self._spell(characters[start:end]))
             end = start
-        return [i for part in reversed(parts) for i in part]
+        ids.reverse()
+        return ids
 
-    def _encode_part(self, part: str) -> list[int]:
+    def _encode_part(self, part: str) -> tuple[int, ...]:
         ids = self._seen.get(part)
         if ids is None:
-            ids = [i for some in self.search(part) for i in some]
+            ids = tuple(i for some in self.search(part) for i in some)
             if len(part) <= CACHED_CHARS:
                 if len(self._seen) >= CACHED_WORDS:
                     self._seen.clear()
