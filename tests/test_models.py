@@ -172,6 +172,13 @@ def test_tuning_laws(spark, rows):
     assert all(r[5] is None for r in out if not r[4])
 
 
+def test_tuning_assembles_features_once_for_all_settings(rows, monkeypatch):
+    made, transform = [], VectorAssembler._transform
+    monkeypatch.setattr(VectorAssembler, "_transform", lambda self, df: made.append(1) or transform(self, df))
+    training.tune_linear(*training._split(rows), parallelism=2)
+    assert len(made) == 2  # training rows and holdout
+
+
 def test_hourly_baseline_matches_pandas(spark, tiny, rows):
     got = training.hourly_baseline_metrics(spark, tiny).first()
     pdf = rows.withColumn("h", F.hour("datetime")).select("h", "workingday", "label",

@@ -22,6 +22,7 @@ from pyspark.storagelevel import StorageLevel
 
 from velocast.operators import models
 from velocast.operators.evaluate import regression_metrics
+from velocast.operators.features import feature_stages
 from velocast.operators.models import counted_training_rows, demand_pipeline, training_rows
 from velocast.schemas import FEATURE_SLOTS, SEED
 from velocast.session import scratch_path, stable_path
@@ -274,20 +275,21 @@ def tune_linear(train: DataFrame, holdout: DataFrame, seed: int = SEED,
     """Train/validation search over 12 regularised linear settings on ``train``.
 
     The best setting (lowest validation RMSE, first on ties) is refitted on all
-    of ``train`` and scored on ``holdout``.
+    of ``train`` and scored on ``holdout``. Features don't depend on the setting, so
+    they are assembled ahead of the search, which keeps them for all its fits.
     """
+    features = PipelineModel(feature_stages())
     lr = models.linear_regressor(max_iter=20)
-    pipeline = demand_pipeline(lr)
     settings = [(r, fi, en) for r in REG_PARAMS for fi in FIT_INTERCEPTS for en in ELASTIC_NETS]
     grid = [{lr.regParam: r, lr.fitIntercept: fi, lr.elasticNetParam: en}
             for r, fi, en in settings]
-    tvs = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid,
+    tvs = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid,
                                evaluator=RegressionEvaluator(metricName="rmse"),
                                trainRatio=0.8, seed=seed, parallelism=parallelism)
-    fitted = tvs.fit(train)
+    fitted = tvs.fit(features.transform(train).select("features", "label"))
     metrics = list(fitted.validationMetrics)
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    holdout_rmse = regression_metrics(fitted.bestModel.transform(holdout)).first()["rmse"]
+    holdout_rmse = regression_metrics(fitted.bestModel.transform(features.transform(holdout))).first()["rmse"]
     return [(r, fi, en, float(metrics[i]), i == best, holdout_rmse if i == best else None)
             for i, (r, fi, en) in enumerate(settings)]
 
