@@ -15,6 +15,7 @@ from velocast.functions.datetimes import strict_hour
 from velocast.plans.curation import CURATED_SQL, curated_hours
 from velocast.plans.preparation import strict_hour_sql
 from velocast.schemas import SEED
+from velocast.session import scratch_path
 from velocast.sources import tables
 
 #: Weight of the newest count in a station's level.
@@ -28,6 +29,13 @@ NEAR_KM, NEAREST = 5.0, 5
 USAGE_TYPES = 4
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder and read back, so that several steps can use it but it is made once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def station_forecast(hours: DataFrame, wanted: DataFrame) -> DataFrame:
     """Forecast ``wanted`` (station_id, datetime, workingday) from the counts in ``hours`` alone.
 
@@ -253,4 +261,5 @@ def usage_types(profiles: DataFrame, types: int = USAGE_TYPES, seed: int = SEED)
 
 def station_usage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped by the hours at which they are used."""
-    return usage_types(usage_profiles(curated_hours(tables.rentals(spark, data_dir), "workingday")))
+    profiles = usage_profiles(curated_hours(tables.rentals(spark, data_dir), "workingday"))
+    return usage_types(_stored(profiles, "usage_profiles"))
