@@ -172,7 +172,7 @@ def test_training_reads_the_table_once(spark, tiny):
     assert counted.exceptAll(rows).count() == rows.exceptAll(counted).count() == 0
 
 
-@pytest.mark.parametrize("query", [stations.station_usage_types])
+@pytest.mark.parametrize("query", [stations.station_demand_shifts, stations.station_usage_types])
 def test_reports_are_curated_once(spark, odd, query):
     result = query(spark, odd)
     assert not any("rental_hours" in f for f in result.inputFiles())  # all that is left reads stored hours or profiles

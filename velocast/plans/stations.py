@@ -117,12 +117,13 @@ def level_shifts(hours: DataFrame, days: int = SHIFT_DAYS) -> DataFrame:
     """Where each station's demand, against that of all stations at the time, splits best into two levels.
 
     Every split of a station's dates is judged from running sums: a split explains n1 n2 / n times the squared
-    difference of both parts' means, of the squares around the common mean.
+    difference of both parts' means, of the squares around the common mean. The expected counts are stored
+    first: they are known to be few then, and ``hours`` needn't be shuffled to meet them.
     """
     cell = ["year", "month", "hour", "workingday"]
     rows = hours.select("station_id", F.to_date("datetime").alias("date"), F.year("datetime").alias("year"),
                         F.month("datetime").alias("month"), F.hour("datetime").alias("hour"), "workingday", "count")
-    expected = rows.groupBy(*cell).agg(F.avg("count").alias("expected"))
+    expected = _stored(rows.groupBy(*cell).agg(F.avg("count").alias("expected")), "expected_counts")
     daily = rows.join(expected, cell).groupBy("station_id", "date").agg(
         F.sum("count").alias("counts"), F.sum("expected").alias("expected")).where("expected > 0")
     station = Window.partitionBy("station_id")
@@ -146,7 +147,8 @@ def level_shifts(hours: DataFrame, days: int = SHIFT_DAYS) -> DataFrame:
 
 def station_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date on which each station's level of demand changed most, and how much of its ups and downs that explains."""
-    return level_shifts(curated_hours(tables.rentals(spark, data_dir), "workingday"))
+    hours = curated_hours(tables.rentals(spark, data_dir), "workingday")
+    return level_shifts(_stored(hours.select("station_id", "datetime", "workingday", "count"), "station_hours"))
 
 
 STATION_DEMAND_SHIFTS_SQL = f"""
