@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from velocast.operators import models
@@ -179,6 +179,13 @@ def test_tuning_assembles_features_once_for_all_settings(rows, monkeypatch):
     assert len(made) == 2  # training rows and holdout
 
 
+def test_linear_fit_keeps_the_rows_it_goes_over(spark, tiny, monkeypatch):
+    kept, fit = [], LinearRegression._fit
+    monkeypatch.setattr(LinearRegression, "_fit", lambda self, df: kept.append(df.storageLevel.useMemory) or fit(self, df))
+    training.linear_coefficients(spark, tiny)
+    assert kept == [True]
+
+
 def test_hourly_baseline_matches_pandas(spark, tiny, rows):
     got = training.hourly_baseline_metrics(spark, tiny).first()
     pdf = rows.withColumn("h", F.hour("datetime")).select("h", "workingday", "label",

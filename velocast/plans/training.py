@@ -211,8 +211,12 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     with the intercept); the fitted values are.
     """
     train, _ = _split(training_rows(tables.rentals(spark, data_dir)))
-    model = demand_pipeline(models.linear_regressor(max_iter=100)).fit(train)
-    lr = model.stages[-1]
+    # The fit goes over its rows several times, so their features are assembled once and kept.
+    points = PipelineModel(feature_stages()).transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = models.linear_regressor(max_iter=100).fit(points)
+    finally:
+        points.unpersist()
     rows = [(i + 1, slot, float(w)) for i, (slot, w) in enumerate(zip(FEATURE_SLOTS,
                                                                        lr.coefficients))]
     rows.append((len(FEATURE_SLOTS) + 1, "intercept", float(lr.intercept)))
