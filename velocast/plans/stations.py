@@ -250,18 +250,20 @@ def usage_types(profiles: DataFrame, types: int = USAGE_TYPES, seed: int = SEED)
             groups = grouped.groupBy("type").agg(F.count(F.lit(1)).alias("n")).join(centres, "type").orderBy(F.desc("n"), "type").collect()
             if len(groups) >= wanted:
                 break
+        if not groups:
+            return profiles.sparkSession.createDataFrame([], "station_id bigint, usage_type int, working_share double, distance double")
+        named = profiles.sparkSession.createDataFrame([(g["type"], i + 1, g["centre"]) for i, g in enumerate(groups)],
+                                                      "type int, usage_type int, centre array<double>")
+        squares = F.aggregate(F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+        working = F.aggregate(F.slice("profile", 1, 24), F.lit(0.0), lambda a, b: a + b)
+        result = grouped.join(named, "type").select(
+            "station_id", "usage_type", working.alias("working_share"), F.sqrt(squares).alias("distance"))
+        # Written while the profiles are still kept; a few rows need few files.
+        return _stored(result.hint("rebalance"), "usage_types")
     finally:
         points.unpersist()
-    if not groups:
-        return profiles.sparkSession.createDataFrame([], "station_id bigint, usage_type int, working_share double, distance double")
-    named = profiles.sparkSession.createDataFrame([(g["type"], i + 1, g["centre"]) for i, g in enumerate(groups)],
-                                                  "type int, usage_type int, centre array<double>")
-    squares = F.aggregate(F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
-    working = F.aggregate(F.slice("profile", 1, 24), F.lit(0.0), lambda a, b: a + b)
-    return grouped.join(named, "type").select("station_id", "usage_type", working.alias("working_share"), F.sqrt(squares).alias("distance"))
 
 
 def station_usage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped by the hours at which they are used."""
-    profiles = usage_profiles(curated_hours(tables.rentals(spark, data_dir), "workingday"))
-    return usage_types(_stored(profiles, "usage_profiles"))
+    return usage_types(usage_profiles(curated_hours(tables.rentals(spark, data_dir), "workingday")))
