@@ -36,11 +36,11 @@ def test_text_parts_by_position(spark):
 def test_strict_hour_and_calendar_parts(spark):
     rows = [("2011-01-02 05:00:00",), (" 2011-01-02 05:00:00  ",), ("2011-02-30 05:00:00",),
             ("2011-01-02 24:00:00",), ("2011-1-2 5:00:00",), ("2011-01-02T05:00:00",),
-            ("2011-01-02",), (None,)]
+            ("2011-01-02",), (None,), ("2011-01-02 05:00:0Z",), ("2011-01-02 05:00:00.5",), ("12011-01-02 05:00:00",)]
     df = spark.createDataFrame(rows, "t string").withColumn("ts", datetimes.strict_hour("t"))
     got = [r["ts"] for r in df.collect()]
     assert got[0] == dt.datetime(2011, 1, 2, 5) and got[1] == dt.datetime(2011, 1, 2, 5)
-    assert got[2:] == [None] * 6
+    assert got[2:] == [None] * 9
     p = datetimes.calendar_parts(F.col("ts"))
     first = df.select(*p.values()).first()
     assert tuple(first) == (2011, 1, 2, 5)

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from velocast.operators.models import training_rows
@@ -145,6 +146,13 @@ def test_backtest_never_looks_ahead(spark, tiny):
     rows.unpersist()
 
 
+def test_backtest_assembles_features_once_for_all_cutoffs(spark, tiny, monkeypatch):
+    made, transform = [], VectorAssembler._transform
+    monkeypatch.setattr(VectorAssembler, "_transform", lambda self, df: made.append(1) or transform(self, df))
+    assert len(tracking.backtest(training_rows(tables.rentals(spark, tiny)), [date(2012, 4, 1), date(2012, 7, 1)])) == 2
+    assert len(made) == 1
+
+
 def test_refresh_releases_the_better_model(spark, tiny):
     path = scratch_path(spark, "released")
     report = tracking.refresh_demand_model(spark, tiny, release_path=path).first()
